@@ -10,6 +10,7 @@ a failure overwrite rather than duplicate, and a restart resumes from the checkp
 from __future__ import annotations
 
 import hashlib
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,10 +37,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the request files under ``source`` (a folder); a single file is watched through its
+    folder with a file-name filter, since a file stream source lists folders."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, source):
+        folder, name = posixpath.split(source.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
@@ -82,3 +95,79 @@ def run_stream_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, "score_requests")
     base = stream_folder(spark, "request_parse", source)
     return land_parsed_requests(spark, source, f"{base}/parsed", f"{base}/checkpoint")
+
+
+# --- scoring stream ---------------------------------------------------------------------------
+
+
+def score_accepted(model, vocab, accepted: DataFrame) -> DataFrame:
+    """Accepted requests -> result rows without ids: conformed, numbers rounded half away from
+    zero, category predicted (NULL when a feature is NULL)."""
+    from pyspark.sql import functions as F
+
+    from autolake.plans import scoring
+
+    rounded = accepted.withColumns({c: F.round(F.col(c), 0).try_cast("int") for c in ("age", "taux", "nbenfantsacharge")})
+    conformed = scoring.conform(rounded).withColumn("__flag", F.col("deuxiemevoiture") == "true")
+    scored = scoring.predict_category(model, vocab, conformed)
+    return scored.withColumn("deuxiemevoiture", F.col("__flag").cast("int")).select(
+        "request_id", "age", "sexe", "taux", "situationfamiliale", "nbenfantsacharge", "deuxiemevoiture", "categorie"
+    )
+
+
+def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_id: DataFrame, results: str,
+                          rejects: str, ledger: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score requests as they arrive; append accepted results and write rejects with a reason.
+
+    ``start_id`` is a one-row frame with ``max_id``, the largest id already stored. Ids continue
+    after the largest id of earlier batches, kept in a small per-batch ledger, so a replayed batch
+    gets the same ids and overwrites its own partition.
+    """
+    from pyspark.sql import functions as F
+
+    from autolake.operators.relational import sequential_ids
+
+    use_rocksdb_state(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = request_plan.parse(batch)
+        write_batch_partition(request_plan.rejects(parsed), rejects, batch_id)
+        earlier = read_batches(spark, ledger, before=batch_id)
+        if earlier is not None and earlier.limit(1).count() > 0:
+            base = earlier.agg(F.max("last_id").alias("base"))
+        else:
+            base = start_id.select(F.coalesce(F.col("max_id"), F.lit(0)).alias("base"))
+        scored = score_accepted(model, vocab, request_plan.accepted(parsed))
+        numbered = sequential_ids(scored, ["request_id"], "__n")
+        with_ids = numbered.crossJoin(F.broadcast(base)).withColumn("id", F.col("base") + F.col("__n")).drop("base", "__n")
+        write_batch_partition(with_ids, results, batch_id)
+        landed = spark.read.parquet(results).where(F.col("batch_id") == batch_id)
+        last = landed.agg(F.max("id").alias("m")).crossJoin(F.broadcast(base)).select(
+            F.coalesce(F.col("m"), F.col("base")).alias("last_id"))
+        write_batch_partition(last, ledger, batch_id)
+
+    query = (
+        first_arrivals(request_stream(spark, source, max_files_per_trigger))
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    landed = read_batches(spark, results)
+    return landed.select("request_id", "id", "age", "sexe", "taux", "situationfamiliale", "nbenfantsacharge",
+                         "deuxiemevoiture", "categorie")
+
+
+def run_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from autolake.plans import scoring
+    from autolake.sources.tables import read_table, table_path
+
+    model, vocab = scoring.model_and_vocab(spark, tables_dir)
+    source = table_path(tables_dir, "score_requests")
+    base = stream_folder(spark, "scoring", source)
+    start = read_table(spark, tables_dir, "marketing_results").agg(F.max("id").alias("max_id"))
+    return score_requests_stream(spark, source, model, vocab, start, f"{base}/results", f"{base}/rejects",
+                                 f"{base}/ledger", f"{base}/checkpoint")
