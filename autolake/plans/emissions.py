@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autolake.functions.rounding import mean_half_up
+from autolake.functions.rounding import half_up_ratio, scaled_sum
 from autolake.functions.text import (
     EURO,
     NBSP,
@@ -113,12 +113,12 @@ def exclusions(co2: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def brand_means(known: DataFrame) -> DataFrame:
     """Half-up rounded means of the three measures per brand token."""
-    return known.groupBy("marque").agg(*[mean_half_up(m).alias(m) for m in MEASURES])
+    return brand_and_global_means(known)[0]
 
 
 def global_means(known: DataFrame) -> DataFrame:
     """Half-up rounded means of the three measures over all kept lines (one row)."""
-    return known.agg(*[mean_half_up(m).alias(m) for m in MEASURES])
+    return brand_and_global_means(known)[1]
 
 
 def fallback_brands(catalogue: DataFrame, means: DataFrame) -> DataFrame:
@@ -128,13 +128,27 @@ def fallback_brands(catalogue: DataFrame, means: DataFrame) -> DataFrame:
     return counts.join(keys, F.upper(counts["marque"]) == keys["__brand"], "left_anti")
 
 
+def brand_and_global_means(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-brand and overall means from one aggregation over the kept lines.
+
+    Each brand keeps exact scaled sums and counts; the overall means add those brand rows up
+    (exact, since the sums are integers), so the emissions are scanned and shuffled once and the
+    second aggregate reads only one row per brand.
+    """
+    sums = known.groupBy("marque").agg(
+        *[x for m in MEASURES for x in (scaled_sum(m).alias(f"__s_{m}"), F.count(m).alias(f"__n_{m}"))]
+    )
+    per_brand = sums.select("marque", *[half_up_ratio(f"__s_{m}", f"__n_{m}").alias(m) for m in MEASURES])
+    totals = sums.agg(*[x for m in MEASURES for x in (F.sum(f"__s_{m}").alias(f"__s_{m}"), F.sum(f"__n_{m}").alias(f"__n_{m}"))])
+    overall = totals.select(*[half_up_ratio(f"__s_{m}", f"__n_{m}").alias(m) for m in MEASURES])
+    return per_brand, overall
+
+
 def enrich(catalogue: DataFrame, co2: DataFrame) -> DataFrame:
     """Every catalogue row with its brand's means, falling back to the overall means per column."""
-    known = known_brand_emissions(co2, catalogue)
-    per_brand = brand_means(known).select(
-        F.col("marque").alias("__brand"), *[F.col(m).alias(f"__brand_{m}") for m in MEASURES]
-    )
-    overall = global_means(known).select(*[F.col(m).alias(f"__all_{m}") for m in MEASURES])
+    per_brand, overall = brand_and_global_means(known_brand_emissions(co2, catalogue))
+    per_brand = per_brand.select(F.col("marque").alias("__brand"), *[F.col(m).alias(f"__brand_{m}") for m in MEASURES])
+    overall = overall.select(*[F.col(m).alias(f"__all_{m}") for m in MEASURES])
     joined = lookup_join(catalogue.select(*CATALOGUE_COLUMNS), F.upper("marque"), per_brand, "__brand")
     joined = global_stats_join(joined, overall)
     return joined.select(
