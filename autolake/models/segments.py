@@ -85,3 +85,8 @@ def profile(clustered: DataFrame) -> DataFrame:
         "cluster", name.alias("vehicle_category"), "rows", "mean_puissance", "mean_nbportes", "mean_nbplaces",
         "mean_nbenfantsacharge", "mean_prix", "dominant_situationfamiliale", "dominant_longueur",
     )
+
+
+def name_by_mapping(cluster_col: str, names: list[str]):
+    """Explicit cluster -> category naming: ``names[cluster]`` (clusters count from 0)."""
+    return F.get(F.array(*[F.lit(n) for n in names]), F.col(cluster_col))

@@ -82,3 +82,10 @@ def drop_constant_columns(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame
     stats = df.agg(*[(F.min(c) == F.max(c)).alias(c) for c in cols]).first()
     constant = [c for c in cols if stats[c] is None or stats[c]]
     return df.drop(*constant), constant
+
+
+def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
+    """Keep rows where ``col op value`` is true; a NULL comparison drops the row."""
+    c = F.col(col)
+    cond = {"==": c == value, "!=": c != value, "<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value}[op]
+    return df.where(cond)

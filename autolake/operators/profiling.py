@@ -53,3 +53,8 @@ def column_variance(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def group_mode(col: str):
     """Aggregate: most frequent non-NULL value, ties to the smallest value."""
     return F.mode(col, deterministic=True)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of one column, the missing value included."""
+    return df.select(col).distinct()

@@ -99,3 +99,18 @@ def ordered_desc(df: DataFrame, col: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows in ``order``: a top-k, planned as TakeOrderedAndProject."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
+    """Each row ``count_col`` times (NULL or less than 1 counts as once); ``count_col`` is dropped.
+
+    Expanded in two levels, chunks then copies within a chunk, so no generated array holds more
+    than ``chunk`` elements however large a count is.
+    """
+    n = F.greatest(F.coalesce(F.col(count_col), F.lit(1)), F.lit(1)).cast("bigint")
+    chunks = df.withColumn("__n", n).withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__n") - 1) / chunk).cast("bigint")))
+    )
+    in_chunk = F.least(F.lit(chunk).cast("bigint"), F.col("__n") - F.col("__chunk") * chunk)
+    copies = chunks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)))
+    return copies.drop("__n", "__chunk", "__copy", count_col)

@@ -102,11 +102,13 @@ def run_prospect_validation(spark, tables_dir):
 
 
 def run_prospect_load(spark, tables_dir):
-    """Parsed prospect rows; the keyed table in the lake is replaced only when every line is valid."""
+    """Parsed prospect rows. The keyed table in the lake is replaced only when every line is valid;
+    otherwise the previous table stays and the failing lines are written to ``prospects_refused``."""
     from autolake.session import lake_path
 
     prospects = read_table(spark, tables_dir, "prospects")
-    load_keyed(spark, prospects, lake_path(spark, "prospects_keyed"))
+    if load_keyed(spark, prospects, lake_path(spark, "prospects_keyed")) is None:
+        validation(prospects).write.mode("overwrite").parquet(lake_path(spark, "prospects_refused"))
     return parsed(prospects)
 
 

@@ -88,6 +88,9 @@ def score_prospect_rows(model: PipelineModel, vocab: dict, loaded: DataFrame) ->
 def replace_results(spark: SparkSession, rows: DataFrame, target: str, rejects: str) -> DataFrame:
     """Check constraints, write failing rows to ``rejects`` and replace ``target`` with the rest."""
     good, bad = passing_rows(rows, result_plan.RESULT_RULES)
+    duplicate_ids = good.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
+    if duplicate_ids:
+        raise RuntimeError("result ids are not unique; the result table was left unchanged")
     bad.write.mode("overwrite").parquet(rejects)
     good.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

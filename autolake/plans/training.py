@@ -32,19 +32,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolake.models import classifiers, evaluation, features, segments
-from autolake.operators.relational import sequential_ids
+from autolake.operators.relational import repeat_rows, sequential_ids
 from autolake.plans import clients as client_plan
 from autolake.plans import lake as lake_plan
 from autolake.session import cut_lineage, lake_path
 
 SEED = 123
 TRAIN_SHARE = 0.7
+# Bumped whenever a model definition changes, so saved models of an older definition are not reused.
+MODEL_VERSION = "v1"
 
 
 def model_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Model folder for one set of input tables."""
+    """Model folder for one set of input tables and the current model definitions."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return lake_path(spark, "models", tag)
+    return lake_path(spark, "models", MODEL_VERSION, tag)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -138,9 +140,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     view_categories = named.select("clients_immatriculation", "vehicle_category").unionByName(
         outside.select("clients_immatriculation", "vehicle_category")
     )
-    labelled = clean.join(
-        view_categories, clean["immatriculation"] == view_categories["clients_immatriculation"], "left"
-    ).drop("clients_immatriculation")
+    labelled = label_clients(clean, view_categories)
     split = cut_lineage(split_rows(labelled))
     vocab_df = features.vocabulary(clean)
     vocab = features.vocabulary_lists(vocab_df)
@@ -150,6 +150,19 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     return data
 
 
+def label_clients(clean: DataFrame, view_categories: DataFrame) -> DataFrame:
+    """Every clean client paired with every owner-view row on its plate, taking that row's category;
+    a client without one appears once with NULL.
+
+    The view side is first reduced to (plate, category, count), so a plate held by many view rows is
+    a few rows in the join (small enough for adaptive execution to broadcast); the pairs are then
+    regenerated by repeating each joined row ``count`` times where the client rows already are.
+    """
+    counted = view_categories.groupBy("clients_immatriculation", "vehicle_category").agg(F.count(F.lit(1)).alias("__pairs"))
+    joined = clean.join(counted, clean["immatriculation"] == counted["clients_immatriculation"], "left").drop("clients_immatriculation")
+    return repeat_rows(joined, "__pairs")
+
+
 def _segmentation_condition():
     cond = F.lit(True)
     for src, _ in features.SEGMENT_FEATURES:
@@ -174,11 +187,14 @@ def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERI
     pipeline_path = posixpath.join(path, "pipeline")
     if _exists(data.spark, pipeline_path):
         model = PipelineModel.load(pipeline_path)
+        data.fitted[name] = model
     else:
         model = classifiers.forest_pipeline(data.vocab, numeric, categorical, seed=SEED).fit(data.train)
         model.write().overwrite().save(pipeline_path)
         data.vocab_df.write.mode("overwrite").parquet(posixpath.join(path, "vocabulary"))
-    data.fitted[name] = model
+        data.fitted[name] = model
+        if name == FOREST:
+            write_training_report(data)
     return model
 
 
@@ -264,8 +280,9 @@ def run_train_test_split(spark, tables_dir):
 
 
 def run_train_category_model(spark, tables_dir):
+    """Test-row predictions of the category forest; fitting it also saves the model, its
+    vocabulary and the training report (importances, confusion matrix, accuracy, dropped rows)."""
     data = category_data(spark, tables_dir)
-    write_training_report(data)
     return forest_test_predictions(data)
 
 

@@ -83,10 +83,14 @@ def land_parsed_requests(spark: SparkSession, source: str, target: str, checkpoi
     return landed.select(*request_plan.PARSED_COLUMNS)
 
 
+# Bumped whenever a stream's output definition changes, so a new definition starts a new stream.
+STREAM_VERSION = "v1"
+
+
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """A lake folder for one stream job over one source: restarts over the same source resume."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return lake_path(spark, "streams", job, tag)
+    return lake_path(spark, "streams", STREAM_VERSION, job, tag)
 
 
 def run_stream_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,3 +83,11 @@ def test_sequential_ids_are_consecutive_across_buckets(spark):
     numbered = sequential_ids(df, ["line_no"], "id", bucket_width=64)
     rows = sorted((r.line_no, r.id) for r in numbered.collect())
     assert [i for _, i in rows] == list(range(1, 5001))
+
+
+def test_repeat_rows_counts_and_chunks(spark):
+    from autolake.operators.relational import repeat_rows
+
+    df = spark.createDataFrame([("a", 3), ("b", None), ("c", 0), ("d", 10)], "k string, n long")
+    got = sorted(r.k for r in repeat_rows(df, "n", chunk=4).collect())
+    assert got == ["a"] * 3 + ["b", "c"] + ["d"] * 10

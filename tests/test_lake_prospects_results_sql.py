@@ -87,3 +87,11 @@ def test_retry_runs_a_failed_task_once_more_then_stops():
         lake.run_with_retry([("broken", broken), ("never", never)])
     assert calls == ["broken", "broken"]
     assert err.value.step == "broken"
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_written_catalogue_reads_back_unchanged(spark, request, which):
+    from autolake.plans import emissions
+
+    tables_dir = request.getfixturevalue(which)
+    assert_same_rows(emissions.run_enrich_catalogue(spark, tables_dir), duck(tables_dir, emissions.ENRICH_CATALOGUE_SQL))
