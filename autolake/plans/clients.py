@@ -306,15 +306,16 @@ FROM cc JOIN rr USING (immatriculation) WHERE clients > 1 OR registrations > 1
 CLIENTS_INT_COLUMNS = FIELDS
 
 
-def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, quarantine_path: str,
+                        clients_int_path: str) -> DataFrame:
     """Write the clean table (with document ids) and the quarantine next to it, then replace the
-    managed seven-column table ``clients_int`` from the written copy. Returns the clean table."""
+    seven-column table ``clients_int`` from the written copy. Returns the clean table."""
     from autolake.sources.catalog import managed_table_load
 
     clean(docs).write.mode("overwrite").parquet(clean_path)
     quarantine(docs).write.mode("overwrite").parquet(quarantine_path)
     written = spark.read.parquet(clean_path)
-    managed_table_load(written.select(*CLIENTS_INT_COLUMNS), "clients_int")
+    managed_table_load(written.select(*CLIENTS_INT_COLUMNS), "clients_int", clients_int_path)
     return written
 
 
@@ -322,5 +323,6 @@ def run_clean_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     from autolake.session import lake_path
 
     return write_clean_clients(
-        spark, _docs(spark, tables_dir), lake_path(spark, "clients_clean"), lake_path(spark, "clients_quarantine")
+        spark, _docs(spark, tables_dir), lake_path(spark, "clients_clean"), lake_path(spark, "clients_quarantine"),
+        lake_path(spark, "clients_int"),
     )

@@ -27,7 +27,6 @@ from autolake.plans import emissions as emission_plan
 from autolake.plans import prospects as prospect_plan
 from autolake.session import lake_path
 from autolake.sources.catalog import external_text_table, parquet_table, view_replace
-from autolake.sources.files import parquet_copy
 from autolake.sources.tables import read_table
 
 REGISTRATION_SCHEMA = T.StructType([
@@ -91,16 +90,27 @@ def declare_lake(spark: SparkSession, raw_registrations: str, enriched_catalogue
         + " FROM registrations_raw"
     )
     external_text_table(spark, "catalogue_ext", emission_plan.ENRICHED_SCHEMA, enriched_catalogue, skip_header=True)
+    if not _readable(spark, keyed_prospects):
+        # no keyed load has succeeded yet: declare the table over an empty typed folder
+        spark.createDataFrame([], prospect_plan.KEYED_SCHEMA).write.mode("overwrite").parquet(keyed_prospects)
     parquet_table(spark, "marketing_ext", keyed_prospects, prospect_plan.KEYED_SCHEMA)
     parquet_table(spark, "clients_clean", clean_clients)
     return view_replace(spark, "v_clients", V_CLIENTS_SQL)
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def run_build_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land registrations, write the enriched catalogue, keyed prospects and clean clients, then
     declare the tables and the owner view. Returns the owner view."""
     raw = lake_path(spark, "raw", "registrations")
-    parquet_copy(read_table(spark, tables_dir, "registrations"), raw)
+    read_table(spark, tables_dir, "registrations").write.mode("overwrite").parquet(raw)
     emission_plan.run_enrich_catalogue(spark, tables_dir)
     prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed"))
     client_plan.run_clean_clients(spark, tables_dir)

@@ -51,11 +51,18 @@ def table_replace(spark: SparkSession, name: str, schema: T.StructType, fmt: str
     spark.sql(f"CREATE TABLE {_ident(name)} ({_ddl(schema)}) USING {fmt}")
 
 
-def managed_table_load(df: DataFrame, name: str) -> DataFrame:
-    """Replace a managed Parquet table with the rows of ``df`` (written in parallel, no staging)."""
+def managed_table_load(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace a Parquet table with the rows of ``df`` (written in parallel, no staging).
+
+    With ``location`` the table lives in that lake folder, which a later session can replace
+    again; without it Spark places it in the warehouse.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
     return spark.table(name)
 
 
