@@ -20,7 +20,7 @@ from autolake.operators.relational import sequential_ids
 from autolake.plans import prospects as prospect_plan
 from autolake.plans import results as result_plan
 from autolake.plans import training as training_plan
-from autolake.session import lake_path
+from autolake.session import cut_lineage, lake_path, spread
 from autolake.sources.tables import read_table
 
 RESULT_COLUMNS = result_plan.RESULT_SCHEMA.fieldNames()
@@ -50,7 +50,7 @@ def predict_category(model: PipelineModel, vocab: dict, rows: DataFrame) -> Data
     staged = rows.withColumn("__complete", complete).withColumns(placeholders)
     originals = {c: f"__orig_{c}" for c in CLIENT_FEATURES}
     staged = staged.withColumnsRenamed(originals).withColumnsRenamed({f"__in_{c}": c for c in CLIENT_FEATURES})
-    staged = staged.withColumn("vehicle_category", F.lit(None).cast("string"))
+    staged = spread(staged.withColumn("vehicle_category", F.lit(None).cast("string")))
     scored = model.transform(staged)
     keep = [c for c in rows.columns if c not in CLIENT_FEATURES]
     return scored.select(
@@ -86,8 +86,12 @@ def score_prospect_rows(model: PipelineModel, vocab: dict, loaded: DataFrame) ->
 
 
 def replace_results(spark: SparkSession, rows: DataFrame, target: str, rejects: str) -> DataFrame:
-    """Check constraints, write failing rows to ``rejects`` and replace ``target`` with the rest."""
-    good, bad = passing_rows(rows, result_plan.RESULT_RULES)
+    """Check constraints, write failing rows to ``rejects`` and replace ``target`` with the rest.
+
+    The scored rows are materialised once (a reliable checkpoint), so the checks and the two
+    writes read saved rows instead of scoring every prospect three times.
+    """
+    good, bad = passing_rows(cut_lineage(rows), result_plan.RESULT_RULES)
     duplicate_ids = good.groupBy("id").count().where(F.col("count") > 1).limit(1).count()
     if duplicate_ids:
         raise RuntimeError("result ids are not unique; the result table was left unchanged")

@@ -126,7 +126,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     clean = client_plan.clean_clients_from_tables(spark, tables_dir)
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, z_cols = segmentation_inputs(view)
-    vectors = cut_lineage(segments.assemble(z_rows, z_cols))
+    vectors = cut_lineage(segments.assemble(z_rows, z_cols), spread_rows=True)
     kmeans_path = posixpath.join(folder, "segments_kmeans")
     if _exists(spark, kmeans_path):
         kmeans = KMeansModel.load(kmeans_path)
@@ -141,7 +141,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
         outside.select("clients_immatriculation", "vehicle_category")
     )
     labelled = label_clients(clean, view_categories)
-    split = cut_lineage(split_rows(labelled))
+    split = cut_lineage(split_rows(labelled), spread_rows=True)
     vocab_df = features.vocabulary(clean)
     vocab = features.vocabulary_lists(vocab_df)
     data = CategoryData(spark, tables_dir, folder, clean, view, z_rows, z_cols, kmeans, clustered, profile,
@@ -202,8 +202,16 @@ def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("doc_id", "vehicle_category", "predicted")
 
 
+def saved_predictions(data: CategoryData, key: str, compute) -> DataFrame:
+    """Test-row predictions of one model, scored once per session and read from a checkpoint after."""
+    cache_key = f"{key}__predictions"
+    if cache_key not in data.fitted:
+        data.fitted[cache_key] = cut_lineage(compute())
+    return data.fitted[cache_key]
+
+
 def forest_test_predictions(data: CategoryData) -> DataFrame:
-    return predictions(forest_model(data), data.test)
+    return saved_predictions(data, FOREST, lambda: predictions(forest_model(data), data.test))
 
 
 def write_training_report(data: CategoryData) -> None:
@@ -250,7 +258,7 @@ def run_kmeans_segments(spark, tables_dir):
 def run_elbow_curve(spark, tables_dir):
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, z_cols = segmentation_inputs(view)
-    vectors = cut_lineage(segments.assemble(z_rows, z_cols))
+    vectors = cut_lineage(segments.assemble(z_rows, z_cols), spread_rows=True)
     return segments.elbow_curve(vectors, z_cols, max_k=15, seed=SEED)
 
 
@@ -298,8 +306,8 @@ FIVE_FEATURES_CATEGORICAL = ("sexe", "situationfamiliale")
 
 def run_forest_without_second_car(spark, tables_dir):
     data = category_data(spark, tables_dir)
-    model = forest_model(data, "category_forest_five", features.NUMERIC_FEATURES, FIVE_FEATURES_CATEGORICAL)
-    return predictions(model, data.test)
+    return saved_predictions(data, "category_forest_five", lambda: predictions(
+        forest_model(data, "category_forest_five", features.NUMERIC_FEATURES, FIVE_FEATURES_CATEGORICAL), data.test))
 
 
 def run_forest_tree_nodes(spark, tables_dir):
@@ -329,7 +337,7 @@ def tree_model(data: CategoryData) -> PipelineModel:
 
 def run_decision_tree_classifier(spark, tables_dir):
     data = category_data(spark, tables_dir)
-    return predictions(tree_model(data), data.test)
+    return saved_predictions(data, "tree", lambda: predictions(tree_model(data), data.test))
 
 
 def run_tree_cross_validation(spark, tables_dir):
@@ -347,7 +355,8 @@ def boosted_model(data: CategoryData) -> classifiers.BoostedOneVsRest:
 
 def run_boosted_tree_classifier(spark, tables_dir):
     data = category_data(spark, tables_dir)
-    return boosted_model(data).probabilities(data.test).select("doc_id", "vehicle_category", "predicted")
+    return saved_predictions(data, "boosted", lambda: boosted_model(data).probabilities(data.test).select(
+        "doc_id", "vehicle_category", "predicted"))
 
 
 def run_class_probabilities(spark, tables_dir):
@@ -368,7 +377,8 @@ def svm_model(data: CategoryData) -> classifiers.KernelSvm:
 
 def run_kernel_svm_classifier(spark, tables_dir):
     data = category_data(spark, tables_dir)
-    return svm_model(data).predict(data.test).select("doc_id", "vehicle_category", "predicted")
+    return saved_predictions(data, "svm", lambda: svm_model(data).predict(data.test).select(
+        "doc_id", "vehicle_category", "predicted"))
 
 
 def run_holdout_confusion_matrix(spark, tables_dir):

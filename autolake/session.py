@@ -64,11 +64,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def compute_partitions(spark: SparkSession) -> int:
+    """Partitions for compute-heavy work on few rows (model fits and scoring): a few per core."""
+    return max(2 * spark.sparkContext.defaultParallelism, 8)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` (default: a few per core).
+
+    Adaptive execution coalesces small shuffle outputs into one or two partitions, which is right
+    for cheap rows but leaves model fits and tree-ensemble scoring on one or two cores.
+    """
+    return df.repartition(partitions or compute_partitions(df.sparkSession))
+
+
+def cut_lineage(df: DataFrame, spread_rows: bool = False) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and continue from the saved copy.
 
     Used before iterative model fits and before results that several later steps share, so that
-    a lost executor recomputes from the saved files, not from the whole upstream plan.
+    a lost executor recomputes from the saved files, not from the whole upstream plan. With
+    ``spread_rows`` the saved copy is evenly spread for compute-heavy readers.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return (spread(df) if spread_rows else df).checkpoint(eager=True)

@@ -63,7 +63,7 @@ def test_brand_model_split(spark):
 
 def test_recoding_is_exact(spark):
     # decomposed accent: e followed by a combining acute accent
-    sexes = ["F", "Femme", "Féminin", "Féminin", "M", "Homme", "Masculin", "H", "f", " ", "N/D", None]
+    sexes = ["F", "Femme", "F\u00e9minin", "Fe\u0301minin", "M", "Homme", "Masculin", "H", "f", " ", "N/D", None]
     got = [r.v for r in _one_col(spark, sexes).select(recode("x", SEX_CLEANING).alias("v")).collect()]
     assert got == ["F", "F", "F", None, "H", "H", "H", None, None, None, None, None]
     statuses = ["En Couple", "Marié(e)", "Seul", "Seule", "Divorcée", "Célibataire", "Seul(e)", "Divorcé(e)", "en couple", "Veuf"]
