@@ -52,12 +52,3 @@ def document_scan(spark: SparkSession, path: str, fields) -> DataFrame:
     """Read loosely typed documents with every field as text, so a field mixing numbers and
     strings never fails the scan; typing happens afterwards with guarded casts."""
     return spark.read.schema(all_text_schema(fields)).json(path)
-
-
-def parquet_copy(df: DataFrame, path: str) -> int:
-    """Land ``df`` unchanged as Parquet at ``path``, replacing an earlier copy; return rows landed.
-
-    The count is taken from the landed files, so it reports what is there, not what was planned.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
