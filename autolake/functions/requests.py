@@ -3,11 +3,14 @@
 Bodies are parsed once into Spark's VARIANT type, which keeps each value's JSON type: a JSON
 number gives a number directly, while a number written as a string must be a plain decimal.
 Everything runs as built-in expressions, with no Python per row.
+
+Parsing is staged in three projections (parse, look up fields, type them) so that the parsed body
+and each looked-up value are computed once per row and reused, not re-derived per field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolake.functions.text import DECIMAL_PLAIN
@@ -33,18 +36,13 @@ def parsed_body(body: Column | str) -> Column:
     return F.try_parse_json(body)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
+def is_object(body: Column, parsed: Column) -> Column:
+    """Valid JSON whose first non-blank character is ``{`` is an object (JSON grammar)."""
+    return F.coalesce(parsed.isNotNull() & F.ltrim(body).startswith("{"), F.lit(False))
 
-def text_field(v: Column, keys: tuple[str, ...]) -> Column:
-    """Decoded text of the first present key (exact key match), else NULL."""
-    return F.coalesce(*[F.try_variant_get(v, _path(k), "string") for k in keys])
 
-
-def number_field(v: Column, key: str) -> Column:
+def _number(value: Column) -> Column:
     """A JSON number as double, or a string holding a plain decimal number; else NULL."""
-    value = F.try_variant_get(v, _path(key), "variant")
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(value, "$", "string")
     numeric = kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
@@ -54,13 +52,18 @@ def number_field(v: Column, key: str) -> Column:
     )
 
 
-def request_fields(body: Column | str) -> list[Column]:
-    """The six typed fields and ``malformed``, in output order."""
-    v = parsed_body(body)
-    ok = is_object(v)
-    cols = []
+def parse_fields(df: DataFrame, body: str = "body", keep: tuple = ()) -> DataFrame:
+    """``keep`` columns, the six typed fields and ``malformed``."""
+    staged = df.select(*keep, F.col(body).alias("__body"), parsed_body(body).alias("__v"))
+    staged = staged.select(
+        *keep,
+        is_object(F.col("__body"), F.col("__v")).alias("__ok"),
+        *[F.try_variant_get("__v", _path(k), "variant").alias(f"__n_{k}") for k in NUMBER_FIELDS],
+        *[F.coalesce(*[F.try_variant_get("__v", _path(k), "string") for k in keys]).alias(f"__t_{name}")
+          for name, keys in TEXT_FIELDS.items()],
+    )
+    out = []
     for name in FIELD_ORDER:
-        value = number_field(v, name) if name in NUMBER_FIELDS else text_field(v, TEXT_FIELDS[name])
-        cols.append(F.when(ok, value).alias(name))
-    cols.append((~ok).alias("malformed"))
-    return cols
+        value = _number(F.col(f"__n_{name}")) if name in NUMBER_FIELDS else F.col(f"__t_{name}")
+        out.append(F.when(F.col("__ok"), value).alias(name))
+    return staged.select(*keep, *out, (~F.col("__ok")).alias("malformed"))

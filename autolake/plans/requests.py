@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolake.functions.requests import request_fields
+from autolake.functions.requests import parse_fields
 from autolake.sources.tables import read_table
 
 PARSED_COLUMNS = ("request_id", "received_at", "age", "sexe", "taux", "situationfamiliale",
@@ -24,7 +24,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def parse(requests: DataFrame) -> DataFrame:
     """Parsed fields of each row (no deduplication)."""
-    return requests.select("request_id", "received_at", *request_fields("body"))
+    return parse_fields(requests, "body", ("request_id", "received_at"))
 
 
 def rejection_reason():
