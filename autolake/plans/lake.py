@@ -16,6 +16,7 @@ columns prefixed ``clients_``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,14 +107,23 @@ def _readable(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark jobs from separate threads so their stages share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def run_build_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land registrations, write the enriched catalogue, keyed prospects and clean clients, then
-    declare the tables and the owner view. Returns the owner view."""
+    """Land registrations, write the enriched catalogue, keyed prospects and clean clients (four
+    independent jobs, run concurrently), then declare the tables and the owner view. Returns the
+    owner view."""
     raw = lake_path(spark, "raw", "registrations")
-    read_table(spark, tables_dir, "registrations").write.mode("overwrite").parquet(raw)
-    emission_plan.run_enrich_catalogue(spark, tables_dir)
-    prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed"))
-    client_plan.run_clean_clients(spark, tables_dir)
+    run_concurrently([
+        lambda: read_table(spark, tables_dir, "registrations").write.mode("overwrite").parquet(raw),
+        lambda: emission_plan.run_enrich_catalogue(spark, tables_dir),
+        lambda: prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed")),
+        lambda: client_plan.run_clean_clients(spark, tables_dir),
+    ])
     return declare_lake(spark, raw, lake_path(spark, "catalogue_enriched"), lake_path(spark, "prospects_keyed"),
                         lake_path(spark, "clients_clean"))
 
@@ -194,8 +204,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         return emission_plan.write_enriched(spark, emission_plan.enrich(catalogue, co2), lake_path(spark, "catalogue_enriched"))
 
     def lake():
-        prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed"))
-        client_plan.run_clean_clients(spark, tables_dir)
+        run_concurrently([
+            lambda: prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed")),
+            lambda: client_plan.run_clean_clients(spark, tables_dir),
+        ])
         return declare_lake(spark, f"{raw_root}/registrations", lake_path(spark, "catalogue_enriched"),
                             lake_path(spark, "prospects_keyed"), lake_path(spark, "clients_clean"))
 
