@@ -37,8 +37,12 @@ def parsed_body(body: Column | str) -> Column:
 
 
 def is_object(body: Column, parsed: Column) -> Column:
-    """Valid JSON whose first non-blank character is ``{`` is an object (JSON grammar)."""
-    return F.coalesce(parsed.isNotNull() & F.ltrim(body).startswith("{"), F.lit(False))
+    """Valid JSON whose first non-blank character is ``{`` is an object (JSON grammar). The last
+    non-blank character must be ``}`` too: the parser stops after the first complete value, so
+    text trailing an object would otherwise pass."""
+    return F.coalesce(
+        parsed.isNotNull() & F.ltrim(body).startswith("{") & F.rtrim(body).endswith("}"), F.lit(False)
+    )
 
 
 def _number(value: Column) -> Column:

@@ -21,7 +21,6 @@ executor recomputes from saved files, not from the joins upstream.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import posixpath
 from dataclasses import dataclass, field
@@ -407,10 +406,6 @@ def run_model_comparison_report(spark, tables_dir):
     return out
 
 
-def report_json(data: CategoryData) -> str:
-    """A short JSON summary of the fitted segmentation (for logs)."""
-    return json.dumps({"z_columns": data.z_cols, "folder": data.folder})
-
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 

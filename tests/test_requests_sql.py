@@ -31,16 +31,17 @@ def test_hand_made_bodies(spark):
         (5, t, None),
         (6, t, "{}"),
         (7, t, "[1, 2]"),
+        (8, t, '{"age":"4"} x'),
         (1, t, '{"age":"42","sexe":"M","taux":"407","situationfamiliale":"En Couple","nbenfantsacharge":"2","deuxiemevoiture":"true"}'),
     ]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, body string")
     out = {r.request_id: r for r in requests.parse(requests.distinct_requests(df)).collect()}
-    assert len(out) == 7
+    assert len(out) == 8
     assert (out[1].age, out[1].sexe, out[1].taux, out[1].deuxiemevoiture, out[1].malformed) == (42.0, "M", 407.0, "true", False)
     assert (out[2].age, out[2].taux, out[2].situationfamiliale, out[2].deuxiemevoiture) == (18.0, 650.0, "Célibataire", "false")
     assert (out[3].age, out[3].sexe, out[3].taux, out[3].nbenfantsacharge, out[3].situationfamiliale) == (None, " F", None, None, None)
-    assert out[4].malformed and out[5].malformed and out[7].malformed
+    assert out[4].malformed and out[5].malformed and out[7].malformed and out[8].malformed
     assert out[4].age is None and out[7].sexe is None
     assert not out[6].malformed and out[6].age is None
     reasons = {r.request_id: r.reason for r in requests.rejects(requests.parse(requests.distinct_requests(df))).collect()}
-    assert reasons == {3: "second_car", 4: "malformed", 5: "malformed", 6: "second_car", 7: "malformed"}
+    assert reasons == {3: "second_car", 4: "malformed", 5: "malformed", 6: "second_car", 7: "malformed", 8: "malformed"}
