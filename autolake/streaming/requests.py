@@ -27,6 +27,9 @@ REQUEST_SCHEMA = T.StructType([
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files per micro-batch for the scheduled stream jobs: bounds a batch when a large backlog is waiting.
+FILES_PER_TRIGGER = 1000
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep the deduplication state in RocksDB (off-heap, spills to disk) unless the session
@@ -98,7 +101,7 @@ def run_stream_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     source = table_path(tables_dir, "score_requests")
     base = stream_folder(spark, "request_parse", source)
-    return land_parsed_requests(spark, source, f"{base}/parsed", f"{base}/checkpoint")
+    return land_parsed_requests(spark, source, f"{base}/parsed", f"{base}/checkpoint", FILES_PER_TRIGGER)
 
 
 # --- scoring stream ---------------------------------------------------------------------------
@@ -174,4 +177,4 @@ def run_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = stream_folder(spark, "scoring", source)
     start = read_table(spark, tables_dir, "marketing_results").agg(F.max("id").alias("max_id"))
     return score_requests_stream(spark, source, model, vocab, start, f"{base}/results", f"{base}/rejects",
-                                 f"{base}/ledger", f"{base}/checkpoint")
+                                 f"{base}/ledger", f"{base}/checkpoint", FILES_PER_TRIGGER)
