@@ -385,14 +385,17 @@ def run_holdout_confusion_matrix(spark, tables_dir):
 
 
 def run_model_comparison_report(spark, tables_dir):
+    """Accuracy and majority share of the five models on the same split. The models are fitted
+    concurrently: each fit is its own Spark job, and the smaller ones leave cores idle."""
     data = category_data(spark, tables_dir)
-    scored = {
-        "forest": forest_test_predictions(data),
-        "forest_five": run_forest_without_second_car(spark, tables_dir),
-        "tree": run_decision_tree_classifier(spark, tables_dir),
-        "boosted": run_boosted_tree_classifier(spark, tables_dir),
-        "svm": run_kernel_svm_classifier(spark, tables_dir),
+    jobs = {
+        "forest": lambda: forest_test_predictions(data),
+        "forest_five": lambda: run_forest_without_second_car(spark, tables_dir),
+        "tree": lambda: run_decision_tree_classifier(spark, tables_dir),
+        "boosted": lambda: run_boosted_tree_classifier(spark, tables_dir),
+        "svm": lambda: run_kernel_svm_classifier(spark, tables_dir),
     }
+    scored = dict(zip(jobs, lake_plan.run_concurrently(list(jobs.values()))))
     parts = []
     for name, df in scored.items():
         stats = evaluation.accuracy_and_majority(df)

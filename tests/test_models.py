@@ -121,3 +121,13 @@ def test_vocabulary_is_code_point_ordered(spark, sf_small):
     assert vocab["vehicle_category"] == ["Berline de Luxe", "Citadine", "Familiale"]
     for values in vocab.values():
         assert values == sorted(values)
+
+
+def test_model_comparison_report_laws(spark, sf_small):
+    report = training.run_model_comparison_report(spark, sf_small).toPandas()
+    assert len(report) == 10
+    majority = report[report["metric"] == "majority_share"]["value"]
+    assert majority.nunique() == 1
+    acc = report[report["metric"] == "accuracy"].set_index("model")["value"]
+    assert sorted(acc.index) == ["boosted", "forest", "forest_five", "svm", "tree"]
+    assert ((acc >= 0) & (acc <= 1)).all() and (acc > majority.iloc[0]).all()
