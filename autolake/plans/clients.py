@@ -174,38 +174,47 @@ def clean_clients_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_client_value_counts(spark, tables_dir):
+    """Raw spellings of sex, family status and second-car flag with their counts, most frequent first."""
     return client_value_counts(_docs(spark, tables_dir))
 
 
 def run_cleaning_funnel(spark, tables_dir):
+    """Documents left after each cleaning rule, in rule order (one aggregate pass)."""
     return funnel(_docs(spark, tables_dir))
 
 
 def run_client_quarantine(spark, tables_dir):
+    """Every document the cleaning drops, with the first rule it fails."""
     return quarantine(_docs(spark, tables_dir))
 
 
 def run_client_recoding(spark, tables_dir):
+    """Sex and family-status spellings of every document mapped to canonical codes (unmapped -> NULL)."""
     return recoding(_docs(spark, tables_dir))
 
 
 def run_numeric_coercion(spark, tables_dir):
+    """Age, rate and children texts of every document as numbers (unparseable -> NULL)."""
     return numeric_coercion(_docs(spark, tables_dir))
 
 
 def run_children_by_family_status(spark, tables_dir):
+    """Total children and client count per raw family-status spelling, before status recoding."""
     return children_by_family_status(_docs(spark, tables_dir))
 
 
 def run_children_when_single(spark, tables_dir):
+    """Distribution of children among clients whose raw family status is 'Seule'."""
     return children_when_single(_docs(spark, tables_dir))
 
 
 def run_unmatched_clients(spark, tables_dir):
+    """Cleaned clients whose plate matches no registration, so they get no vehicle category."""
     return unmatched_clients(clean_clients_from_tables(spark, tables_dir), read_table(spark, tables_dir, "registrations"))
 
 
 def run_plate_fanout(spark, tables_dir):
+    """Plates shared by several clients or registrations, with the owner-view and labelled rows they produce."""
     return plate_fanout(clean_clients_from_tables(spark, tables_dir), read_table(spark, tables_dir, "registrations"))
 
 
@@ -320,6 +329,7 @@ def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, q
 
 
 def run_clean_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed client table; also writes the quarantine and replaces ``clients_int`` in the lake."""
     from autolake.session import lake_path
 
     return write_clean_clients(

@@ -187,34 +187,42 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def run_co2_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The emissions list under its declared schema; malformed CO2 figures become NULL."""
     return typed_scan(read_table(spark, tables_dir, "co2_raw"))
 
 
 def run_emission_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebate-or-tax and energy cost of every emissions line as numbers."""
     return amounts(read_table(spark, tables_dir, "co2_raw"))
 
 
 def run_emission_brand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand and model tokens of every emissions line."""
     return brand_model(read_table(spark, tables_dir, "co2_raw"))
 
 
 def run_known_brand_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced emissions lines of brands sold in the catalogue, with parsed measures."""
     return known_brand_emissions(*_inputs(spark, tables_dir))
 
 
 def run_emission_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emissions lines left out of the averages, with the reason."""
     return exclusions(*_inputs(spark, tables_dir))
 
 
 def run_brand_emission_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-up rounded means of the three measures per catalogue brand."""
     return brand_means(known_brand_emissions(*_inputs(spark, tables_dir)))
 
 
 def run_global_emission_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-up rounded means over all kept lines: the fallback for brands without figures."""
     return global_means(known_brand_emissions(*_inputs(spark, tables_dir)))
 
 
 def run_fallback_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue brand spellings without brand figures, with their catalogue row counts."""
     co2, catalogue = _inputs(spark, tables_dir)
     return fallback_brands(catalogue, brand_means(known_brand_emissions(co2, catalogue)))
 

@@ -170,6 +170,7 @@ def landed_counts(spark: SparkSession, tables: dict[str, str | DataFrame], name_
 
 
 def run_raw_zone_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land catalogue, emissions and registrations unchanged in the raw zone; rows landed per dataset."""
     sources = {name: read_table(spark, tables_dir, table) for name, table in RAW_DATASETS}
     return raw_zone_load(spark, sources, lake_path(spark, "raw"))
 

@@ -98,6 +98,7 @@ def conform(prospects: DataFrame) -> DataFrame:
 
 
 def run_prospect_validation(spark, tables_dir):
+    """Prospect lines and integer fields that fail strict parsing (why a keyed load is refused)."""
     return validation(read_table(spark, tables_dir, "prospects"))
 
 
@@ -113,6 +114,7 @@ def run_prospect_load(spark, tables_dir):
 
 
 def run_prospect_conform(spark, tables_dir):
+    """Prospect sex, family status and second-car flag brought to the model's domains."""
     return conform(read_table(spark, tables_dir, "prospects"))
 
 

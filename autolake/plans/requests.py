@@ -41,10 +41,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def run_parse_score_requests(spark, tables_dir):
+    """Each distinct request parsed into six typed fields, flagging bodies that are not a JSON object."""
     return parse(distinct_requests(read_table(spark, tables_dir, "score_requests")))
 
 
 def run_request_rejects(spark, tables_dir):
+    """Requests the scoring stream refuses to store: malformed bodies or a second-car flag other than true/false."""
     return rejects(run_parse_score_requests(spark, tables_dir))
 
 

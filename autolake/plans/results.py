@@ -62,14 +62,17 @@ def constraint_check(results: DataFrame) -> DataFrame:
 
 
 def run_result_history(spark, tables_dir):
+    """Every stored scoring result, highest id first."""
     return history(read_table(spark, tables_dir, "marketing_results"))
 
 
 def run_result_json_feed(spark, tables_dir):
+    """Each stored result as a JSON record for the results page."""
     return json_feed(read_table(spark, tables_dir, "marketing_results"))
 
 
 def run_result_constraint_check(spark, tables_dir):
+    """Violations of each declared constraint of the stored result table."""
     return constraint_check(read_table(spark, tables_dir, "marketing_results"))
 
 

@@ -101,6 +101,7 @@ def replace_results(spark: SparkSession, rows: DataFrame, target: str, rejects:
 
 
 def run_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the loaded prospects with the saved model and replace the validated result table."""
     model, vocab = model_and_vocab(spark, tables_dir)
     loaded = prospect_plan.parsed(read_table(spark, tables_dir, "prospects"))
     rows = score_prospect_rows(model, vocab, loaded)

@@ -232,6 +232,7 @@ def write_training_report(data: CategoryData) -> None:
 
 
 def run_feature_variance(spark, tables_dir):
+    """Sample variance of each numeric owner-view column, flagging constant columns."""
     from autolake.operators.profiling import column_variance
 
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
@@ -241,6 +242,7 @@ def run_feature_variance(spark, tables_dir):
 
 
 def run_standardized_features(spark, tables_dir):
+    """Z-scores of the five segmentation features over the owner-view rows that have them all."""
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, _ = segmentation_inputs(view)
     return z_rows.select(
@@ -250,11 +252,13 @@ def run_standardized_features(spark, tables_dir):
 
 
 def run_kmeans_segments(spark, tables_dir):
+    """Owner segments: k-means (k = 4, seed 123) on the standardized features."""
     data = category_data(spark, tables_dir)
     return data.clustered.select("clients_doc_id", F.col("immatriculation_immatriculation").alias("immatriculation"), "cluster")
 
 
 def run_elbow_curve(spark, tables_dir):
+    """Within-cluster sum of squares for 1 to 15 clusters, to choose the number of segments."""
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, z_cols = segmentation_inputs(view)
     vectors = cut_lineage(segments.assemble(z_rows, z_cols), spread_rows=True)
@@ -262,6 +266,7 @@ def run_elbow_curve(spark, tables_dir):
 
 
 def run_pca_projection(spark, tables_dir):
+    """Standardized owner features projected on their first two principal components."""
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, z_cols = segmentation_inputs(view)
     axes = features.principal_axes(z_rows, z_cols, 2)
@@ -270,19 +275,23 @@ def run_pca_projection(spark, tables_dir):
 
 
 def run_segment_profile(spark, tables_dir):
+    """Per segment: size, unscaled means, dominant status and length class, and its category name."""
     return category_data(spark, tables_dir).profile
 
 
 def run_labelled_clients(spark, tables_dir):
+    """Each cleaned client with the category of every owner-view row sharing its plate."""
     return category_data(spark, tables_dir).labelled.select("doc_id", "immatriculation", "vehicle_category")
 
 
 def run_category_vocabulary(spark, tables_dir):
+    """The code list of the categorical inputs and the label, in code-point order."""
     clean = client_plan.clean_clients_from_tables(spark, tables_dir)
     return features.vocabulary(clean)
 
 
 def run_train_test_split(spark, tables_dir):
+    """Exact 70/30 split of the complete labelled rows, repeatable for the same input and seed."""
     return category_data(spark, tables_dir).split.select("doc_id", "immatriculation", "split")
 
 
@@ -294,6 +303,7 @@ def run_train_category_model(spark, tables_dir):
 
 
 def run_forest_feature_importance(spark, tables_dir):
+    """Importance of each client feature in the category forest (sums to one)."""
     data = category_data(spark, tables_dir)
     forest = forest_model(data).stages[-2]
     names = classifiers.feature_names(features.NUMERIC_FEATURES, features.CATEGORICAL_FEATURES)
@@ -304,12 +314,14 @@ FIVE_FEATURES_CATEGORICAL = ("sexe", "situationfamiliale")
 
 
 def run_forest_without_second_car(spark, tables_dir):
+    """Test predictions of the forest variant without the second-car flag."""
     data = category_data(spark, tables_dir)
     return saved_predictions(data, "category_forest_five", lambda: predictions(
         forest_model(data, "category_forest_five", features.NUMERIC_FEATURES, FIVE_FEATURES_CATEGORICAL), data.test))
 
 
 def run_forest_tree_nodes(spark, tables_dir):
+    """Node table of the first tree of the saved category forest."""
     data = category_data(spark, tables_dir)
     forest_model(data)
     stages = posixpath.join(data.folder, FOREST, "pipeline", "stages")
@@ -335,11 +347,13 @@ def tree_model(data: CategoryData) -> PipelineModel:
 
 
 def run_decision_tree_classifier(spark, tables_dir):
+    """Test predictions of a shallow classification tree on the six client features."""
     data = category_data(spark, tables_dir)
     return saved_predictions(data, "tree", lambda: predictions(tree_model(data), data.test))
 
 
 def run_tree_cross_validation(spark, tables_dir):
+    """Ten-fold cross-validated error of the tree for several complexity settings."""
     data = category_data(spark, tables_dir)
     return classifiers.tree_cross_validation(data.train, data.vocab, seed=SEED)
 
@@ -353,12 +367,14 @@ def boosted_model(data: CategoryData) -> classifiers.BoostedOneVsRest:
 
 
 def run_boosted_tree_classifier(spark, tables_dir):
+    """Test predictions of boosted trees over five client features."""
     data = category_data(spark, tables_dir)
     return saved_predictions(data, "boosted", lambda: boosted_model(data).probabilities(data.test).select(
         "doc_id", "vehicle_category", "predicted"))
 
 
 def run_class_probabilities(spark, tables_dir):
+    """Boosted-model probability of every category for each test client, and whether it passes one half."""
     data = category_data(spark, tables_dir)
     model = boosted_model(data)
     labels = data.vocab[classifiers.LABEL]
@@ -375,12 +391,14 @@ def svm_model(data: CategoryData) -> classifiers.KernelSvm:
 
 
 def run_kernel_svm_classifier(spark, tables_dir):
+    """Test predictions of the Gaussian-kernel support vector classifier over five client features."""
     data = category_data(spark, tables_dir)
     return saved_predictions(data, "svm", lambda: svm_model(data).predict(data.test).select(
         "doc_id", "vehicle_category", "predicted"))
 
 
 def run_holdout_confusion_matrix(spark, tables_dir):
+    """Forest test predictions against true categories, all nine cells included."""
     return evaluation.confusion_matrix(forest_test_predictions(category_data(spark, tables_dir)))
 
 

@@ -97,6 +97,7 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def run_stream_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land parsed requests from the request stream, once per request id, restartable."""
     from autolake.sources.tables import table_path
 
     source = table_path(tables_dir, "score_requests")
@@ -167,6 +168,7 @@ def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_
 
 
 def run_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score requests as they arrive and append accepted results; restartable without duplicates."""
     from pyspark.sql import functions as F
 
     from autolake.plans import scoring
