@@ -95,3 +95,18 @@ def test_written_catalogue_reads_back_unchanged(spark, request, which):
 
     tables_dir = request.getfixturevalue(which)
     assert_same_rows(emissions.run_enrich_catalogue(spark, tables_dir), duck(tables_dir, emissions.ENRICH_CATALOGUE_SQL))
+
+
+def test_raw_zone_load_stops_at_the_first_failed_copy(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    root = os.path.join(scratch, "raw-stop")
+    good = spark.range(3).toDF("x")
+    failing = spark.range(1).select(F.raise_error(F.lit("copy failed")).alias("x"))
+    with pytest.raises(lake.LoadFailed) as err:
+        lake.raw_zone_load(spark, {"catalogue": good, "co2": failing, "registrations": good}, root)
+    assert err.value.step == "co2" and err.value.completed == ["catalogue"]
+    assert spark.read.parquet(os.path.join(root, "catalogue")).count() == 3
+    assert not os.path.exists(os.path.join(root, "registrations"))
