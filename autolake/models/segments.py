@@ -90,3 +90,29 @@ def profile(clustered: DataFrame) -> DataFrame:
 def name_by_mapping(cluster_col: str, names: list[str]):
     """Explicit cluster -> category naming: ``names[cluster]`` (clusters count from 0)."""
     return F.get(F.array(*[F.lit(n) for n in names]), F.col(cluster_col))
+
+
+def refine_to_fixed_point(clustered: DataFrame, z_cols: list[str], max_steps: int = 100) -> DataFrame:
+    """Lloyd steps on the assignment until every row is nearest to the mean of its own cluster.
+
+    Each step collects the k cluster means (k x d numbers), and a row moves only when another mean
+    is strictly closer (relative slack 1e-9), so an already converged assignment costs one
+    aggregate and one count. Runs on DataFrames; no row leaves the executors.
+    """
+    from autolake.session import cut_lineage
+
+    current = clustered
+    for _ in range(max_steps):
+        means = {r["cluster"]: r for r in current.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in z_cols]).collect()}
+        dist = {k: sum(((F.col(z) - F.lit(float(m[z]))) ** 2 for z in z_cols), F.lit(0.0)) for k, m in means.items()}
+        own = F.coalesce(*[F.when(F.col("cluster") == k, d) for k, d in dist.items()])
+        best = F.least(*dist.values())
+        nearest = None
+        for k, d in sorted(dist.items()):
+            nearest = F.when(d == best, F.lit(k)) if nearest is None else nearest.when(d == best, F.lit(k))
+        moved = own > best * F.lit(1 + 1e-9) + F.lit(1e-12)
+        step = current.withColumn("cluster", F.when(moved, nearest).otherwise(F.col("cluster")).cast("int"))
+        if current.where(moved).limit(1).count() == 0:
+            return current
+        current = cut_lineage(step)
+    return current

@@ -132,7 +132,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     else:
         kmeans = segments.fit_kmeans(vectors, k=4, seed=SEED)
         kmeans.write().overwrite().save(kmeans_path)
-    clustered = segments.assign(kmeans, vectors)
+    clustered = segments.refine_to_fixed_point(segments.assign(kmeans, vectors), z_cols)
     profile = segments.profile(clustered)
     named = clustered.join(F.broadcast(profile.select("cluster", "vehicle_category")), "cluster")
     outside = view.where(~_segmentation_condition()).withColumn("vehicle_category", F.lit(None).cast("string"))

@@ -131,3 +131,14 @@ def test_model_comparison_report_laws(spark, sf_small):
     acc = report[report["metric"] == "accuracy"].set_index("model")["value"]
     assert sorted(acc.index) == ["boosted", "forest", "forest_five", "svm", "tree"]
     assert ((acc >= 0) & (acc <= 1)).all() and (acc > majority.iloc[0]).all()
+
+
+def test_refinement_moves_rows_to_their_nearest_mean(spark):
+    from autolake.models.segments import refine_to_fixed_point
+
+    # four points on a line, deliberately mis-assigned: 0 and 10 share a cluster, 1 and 11 share the other
+    rows = [(0.0, 0), (1.0, 1), (10.0, 0), (11.0, 1)]
+    df = spark.createDataFrame(rows, "z double, cluster int")
+    out = sorted((r.z, r.cluster) for r in refine_to_fixed_point(df, ["z"]).collect())
+    clusters = [c for _, c in out]
+    assert clusters[0] == clusters[1] and clusters[2] == clusters[3] and clusters[0] != clusters[2]
