@@ -8,6 +8,7 @@ overwrite, so a replay replaces what the failed attempt left instead of appendin
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
@@ -22,12 +23,11 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The rows of all batches (or of the batches before ``before``); None when nothing is written."""
     try:
-        reader = spark.read
-        df = reader.parquet(path)
-    except Exception:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)
