@@ -15,11 +15,12 @@ Every pass is a grouping by hash that sums up before it shuffles, so frequent pa
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolake.llm.hashing import mix
@@ -37,8 +38,8 @@ _PLACE = np.uint64((1 << 20) - 1)
 
 
 def _gram(length: int) -> int:
-    """Bytes of an anchor: a power of two, between a quarter and half of the string length."""
-    return 1 << max(0, (length // 2).bit_length() - 1)
+    """Bytes of an anchor: a power of two, more than half of the string length."""
+    return 1 << max(0, length.bit_length() - 1)
 
 
 def _grams(data: np.ndarray, size: int) -> np.ndarray:
@@ -90,6 +91,16 @@ def string_runs(data: bytes, length: int) -> Iterator[dict[str, np.ndarray]]:
         }
 
 
+def _packed(text: Column | str) -> Column:
+    """UTF-8 bytes of a text, compressed: whole texts are most of what the joins below move."""
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress((text or "").encode("utf-8", "replace"), 1) for text in texts], dtype=object)
+
+    return pack(text)
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -111,8 +122,8 @@ def _edge_strings(docs: DataFrame, length: int) -> DataFrame:
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = []
-            for text, runs in zip(frame["text"], frame["runs"], strict=True):
-                raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            for packed, runs in zip(frame["packed"], frame["runs"], strict=True):
+                raw = np.frombuffer(zlib.decompress(packed), np.uint8)
                 for run in runs:
                     grams = _grams(raw[run["start"] : run["start"] + run["starts"] + length - 1], size)
                     places = np.arange(run["starts"])
@@ -121,7 +132,7 @@ def _edge_strings(docs: DataFrame, length: int) -> DataFrame:
             if found:
                 yield pd.concat(found)
 
-    return docs.select("text", "runs").mapInPandas(expand, "whole bigint, place int, string bigint")
+    return docs.select("packed", "runs").mapInPandas(expand, "whole bigint, place int, string bigint")
 
 
 def repeated_ranges(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
@@ -135,7 +146,7 @@ def repeated_ranges(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     kinds = alike.where("not same").groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "start", "starts")).alias("one"))
     kinds = saved(kinds, "kinds")
     listed = kinds.groupBy("one.row_key").agg(F.collect_list(F.struct("one.start", "one.starts", "whole")).alias("runs"))
-    strings = saved(_edge_strings(docs.join(listed, "row_key"), length), "strings")
+    strings = saved(_edge_strings(docs.select("row_key", _packed("text").alias("packed")).join(listed, "row_key"), length), "strings")
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
     edges = strings.join(twice, "string").groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     # Strings of one run overlap, so the first and the last repeated one bound what they cover.
@@ -173,14 +184,14 @@ def without_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     docs = with_row_key(docs)
     ranges = repeated_ranges(docs, length).groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
-    @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        rows = [_cut((t or "").encode("utf-8", "replace"), r if r is not None else ()) for t, r in zip(texts, ranges, strict=True)]
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+    @F.pandas_udf("n_bytes bigint, kept binary, n_removed bigint, n_spans bigint")
+    def cut(packed: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        texts = map(zlib.decompress, packed)
+        rows = [(len(text), *_cut(text, r if r is not None else ())) for text, r in zip(texts, ranges, strict=True)]
+        return pd.DataFrame(rows, columns=["n_bytes", "kept", "n_removed", "n_spans"])
 
-    return docs.join(ranges, "row_key", "left").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "ranges").alias("cut")
-    ).select("doc_id", "n_bytes", "cut.*")
+    packed = docs.select("doc_id", "row_key", _packed("text").alias("packed"))
+    return packed.join(ranges, "row_key", "left").select("doc_id", cut("packed", "ranges").alias("cut")).select("doc_id", "cut.*")
 
 
 def repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
