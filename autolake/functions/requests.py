@@ -31,18 +31,21 @@ def _path(key: str) -> str:
 
 
 def parsed_body(body: Column | str) -> Column:
-    """The body as a VARIANT; NULL when it is NULL or not valid JSON."""
+    """The body as a VARIANT; NULL unless it is exactly one valid JSON value.
+
+    The parser stops after the first value, so the body is read as the first element of an array
+    whose second is the body's own hash: text after the value would push the hash out of place.
+    An object that repeats a key is not valid.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    mark = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def is_object(body: Column, parsed: Column) -> Column:
-    """Valid JSON whose first non-blank character is ``{`` is an object (JSON grammar). The last
-    non-blank character must be ``}`` too: the parser stops after the first complete value, so
-    text trailing an object would otherwise pass."""
-    return F.coalesce(
-        parsed.isNotNull() & F.ltrim(body).startswith("{") & F.rtrim(body).endswith("}"), F.lit(False)
-    )
+def is_object(parsed: Column) -> Column:
+    """Whether the body is a JSON object."""
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
 def _number(value: Column) -> Column:
@@ -58,10 +61,10 @@ def _number(value: Column) -> Column:
 
 def parse_fields(df: DataFrame, body: str = "body", keep: tuple = ()) -> DataFrame:
     """``keep`` columns, the six typed fields and ``malformed``."""
-    staged = df.select(*keep, F.col(body).alias("__body"), parsed_body(body).alias("__v"))
+    staged = df.select(*keep, parsed_body(body).alias("__v"))
     staged = staged.select(
         *keep,
-        is_object(F.col("__body"), F.col("__v")).alias("__ok"),
+        is_object(F.col("__v")).alias("__ok"),
         *[F.try_variant_get("__v", _path(k), "variant").alias(f"__n_{k}") for k in NUMBER_FIELDS],
         *[F.coalesce(*[F.try_variant_get("__v", _path(k), "string") for k in keys]).alias(f"__t_{name}")
           for name, keys in TEXT_FIELDS.items()],

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Fraction digits kept when an amount enters the exact sum.
-SUM_SCALE = 6
+SUM_SCALE = 12
 
 
 def _quoted(name: str) -> str:

@@ -57,12 +57,17 @@ def label_decoder(vocab: dict[str, list[str]]) -> IndexToString:
     return IndexToString(inputCol="prediction", outputCol="predicted", labels=vocab[LABEL])
 
 
+def bins(vocab: dict[str, list[str]]) -> int:
+    """Bins for tree splits: at least one for each value of the feature with the most categories, and one for unseen values."""
+    return max(64, *(len(values) + 1 for values in vocab.values()))
+
+
 def forest_pipeline(vocab, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, trees: int = 500,
                     depth: int = 30, seed: int = 123) -> Pipeline:
     """A forest of ``trees`` trees grown to ``depth`` (30 is the engine's limit), 2 features per split."""
     forest = RandomForestClassifier(
         labelCol=LABEL_INDEX, featuresCol=FEATURES, numTrees=trees, maxDepth=depth, featureSubsetStrategy="2",
-        seed=seed, maxBins=64, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
+        seed=seed, maxBins=bins(vocab), maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
     return Pipeline(stages=[*indexers(vocab, categorical), tree_inputs(numeric, categorical), forest, label_decoder(vocab)])
 
@@ -71,7 +76,7 @@ def tree_pipeline(vocab, min_info_gain: float = 0.005, seed: int = 123) -> Pipel
     """One tree: depth 5, at least 10 training rows per leaf (so a split needs 20), and a
     minimum impurity gain standing for the complexity parameter."""
     tree = DecisionTreeClassifier(labelCol=LABEL_INDEX, featuresCol=FEATURES, maxDepth=5, minInstancesPerNode=10,
-                                  minInfoGain=min_info_gain, seed=seed, maxBins=64)
+                                  minInfoGain=min_info_gain, seed=seed, maxBins=bins(vocab))
     return Pipeline(stages=[*indexers(vocab), tree_inputs(NUMERIC_FEATURES, CATEGORICAL_FEATURES), tree, label_decoder(vocab)])
 
 
@@ -102,7 +107,7 @@ class BoostedOneVsRest:
 
     def _pipeline(self, k: int) -> Pipeline:
         gbt = GBTClassifier(labelCol=f"__is_{k}", featuresCol=FEATURES, maxIter=self.rounds, maxDepth=self.depth,
-                            seed=self.seed, maxBins=64, predictionCol=f"__pred_{k}")
+                            seed=self.seed, maxBins=bins(self.vocab), predictionCol=f"__pred_{k}")
         gbt.setProbabilityCol(f"__p_{k}").setRawPredictionCol(f"__raw_{k}")
         return Pipeline(stages=[tree_inputs(self.numeric, self.categorical), gbt])
 

@@ -46,7 +46,7 @@ def elbow_curve(vectors: DataFrame, z_cols: list[str], max_k: int = 15, seed: in
     ).first()["wss"]
     points = [(1, float(total or 0.0))]
     for k in range(2, max_k + 1):
-        model = KMeans(k=k, seed=seed, maxIter=50, featuresCol=FEATURES_VECTOR).fit(vectors)
+        model = KMeans(k=k, seed=seed, maxIter=1000, featuresCol=FEATURES_VECTOR).fit(vectors)
         points.append((k, float(model.summary.trainingCost)))
     return spark.createDataFrame(points, "k int, wss double")
 
@@ -92,7 +92,7 @@ def name_by_mapping(cluster_col: str, names: list[str]):
     return F.get(F.array(*[F.lit(n) for n in names]), F.col(cluster_col))
 
 
-def refine_to_fixed_point(clustered: DataFrame, z_cols: list[str], max_steps: int = 100) -> DataFrame:
+def refine_to_fixed_point(clustered: DataFrame, z_cols: list[str]) -> DataFrame:
     """Lloyd steps on the assignment until every row is nearest to the mean of its own cluster.
 
     Each step collects the k cluster means (k x d numbers), and a row moves only when another mean
@@ -102,7 +102,7 @@ def refine_to_fixed_point(clustered: DataFrame, z_cols: list[str], max_steps: in
     from autolake.session import cut_lineage
 
     current = clustered
-    for _ in range(max_steps):
+    while True:
         means = {r["cluster"]: r for r in current.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in z_cols]).collect()}
         dist = {k: sum(((F.col(z) - F.lit(float(m[z]))) ** 2 for z in z_cols), F.lit(0.0)) for k, m in means.items()}
         own = F.coalesce(*[F.when(F.col("cluster") == k, d) for k, d in dist.items()])
@@ -115,4 +115,3 @@ def refine_to_fixed_point(clustered: DataFrame, z_cols: list[str], max_steps: in
         if current.where(moved).limit(1).count() == 0:
             return current
         current = cut_lineage(step)
-    return current

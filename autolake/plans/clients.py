@@ -184,8 +184,12 @@ def run_cleaning_funnel(spark, tables_dir):
 
 
 def run_client_quarantine(spark, tables_dir):
-    """Every document the cleaning drops, with the first rule it fails."""
-    return quarantine(_docs(spark, tables_dir))
+    """Every document the cleaning drops, with the first rule it fails; written to a new folder in the lake."""
+    from autolake.session import new_run
+
+    path = f"{new_run(spark)}/clients_quarantine"
+    quarantine(_docs(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_client_recoding(spark, tables_dir):
@@ -328,11 +332,12 @@ def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, q
     return written
 
 
-def run_clean_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed client table; also writes the quarantine and replaces ``clients_int`` in the lake."""
-    from autolake.session import lake_path
+def run_clean_clients(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The typed client table, written with the quarantine to the folder ``run`` (default: a new one);
+    also replaces ``clients_int``."""
+    from autolake.session import new_run
 
+    run = run or new_run(spark)
     return write_clean_clients(
-        spark, _docs(spark, tables_dir), lake_path(spark, "clients_clean"), lake_path(spark, "clients_quarantine"),
-        lake_path(spark, "clients_int"),
+        spark, _docs(spark, tables_dir), f"{run}/clients_clean", f"{run}/clients_quarantine", f"{run}/clients_int",
     )

@@ -24,9 +24,9 @@ from autolake.functions.text import (
     truncate_after_marker,
 )
 from autolake.operators.relational import global_stats_join, lookup_join, semi_join_on_key
-from autolake.sources.files import csv_sink
+from autolake.sources.files import CSV_MARKS, csv_sink
 from autolake.sources.tables import read_table
-from autolake.session import lake_path
+from autolake.session import new_run
 
 # Declared schema of the emissions list.
 CO2_SCHEMA = T.StructType([
@@ -176,7 +176,7 @@ ENRICHED_SCHEMA = T.StructType([
 def write_enriched(spark: SparkSession, enriched: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write the enriched catalogue as CSV with a header, replacing the folder; read it back typed."""
     csv_sink(enriched, path, single_file=single_file)
-    return spark.read.csv(path, header=True, schema=ENRICHED_SCHEMA, enforceSchema=False)
+    return spark.read.options(**CSV_MARKS).csv(path, header=True, schema=ENRICHED_SCHEMA, enforceSchema=False, multiLine=True)
 
 
 # --- jobs over the input tables -----------------------------------------------------------
@@ -232,9 +232,14 @@ def enriched_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich(catalogue, co2)
 
 
-def run_enrich_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrich the catalogue and write it to the lake as CSV; returns the written table."""
-    return write_enriched(spark, enriched_catalogue(spark, tables_dir), lake_path(spark, "catalogue_enriched"))
+def run_enrich_catalogue(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Enrich the catalogue and write it to the folder ``run`` (default: a new one): as Parquet, which
+    keeps all values as they are, and as a CSV export. Returns the Parquet table."""
+    run = run or new_run(spark)
+    enriched_catalogue(spark, tables_dir).write.parquet(f"{run}/catalogue")
+    table = spark.read.parquet(f"{run}/catalogue")
+    write_enriched(spark, table, f"{run}/catalogue_enriched")
+    return table
 
 
 # --- reference SQL (DuckDB) over the input tables ------------------------------------------

@@ -1,12 +1,12 @@
 """The data lake: raw-zone copies, declared tables, and the owner view joining vehicles to clients.
 
-Layout under the lake root::
+Every run writes to a new folder ``runs/<id>`` under the lake root, which holds::
 
     raw/catalogue, raw/co2, raw/registrations   landed input copies (Parquet)
-    catalogue_enriched                          enriched catalogue (CSV with header)
+    catalogue, catalogue_enriched               enriched catalogue (Parquet, and CSV with header)
     clients_clean, clients_quarantine           cleaned clients and dropped documents
-    prospects_keyed                             keyed prospect table
-    warehouse table clients_int                 managed seven-column client table
+    clients_int                                 seven-column client table
+    prospects_keyed                             keyed prospect table, published once it is complete
 
 The owner view ``v_clients`` pairs every registration row with every cleaned client holding the
 same plate (exact match), with registration columns prefixed ``immatriculation_`` and client
@@ -26,7 +26,7 @@ from autolake.operators.relational import prefix_columns
 from autolake.plans import clients as client_plan
 from autolake.plans import emissions as emission_plan
 from autolake.plans import prospects as prospect_plan
-from autolake.session import lake_path
+from autolake.session import new_run, published
 from autolake.sources.catalog import external_text_table, parquet_table, view_replace
 from autolake.sources.tables import read_table
 
@@ -91,20 +91,18 @@ def declare_lake(spark: SparkSession, raw_registrations: str, enriched_catalogue
         + " FROM registrations_raw"
     )
     external_text_table(spark, "catalogue_ext", emission_plan.ENRICHED_SCHEMA, enriched_catalogue, skip_header=True)
-    if not _readable(spark, keyed_prospects):
-        # no keyed load has succeeded yet: declare the table over an empty typed folder
-        spark.createDataFrame([], prospect_plan.KEYED_SCHEMA).write.mode("overwrite").parquet(keyed_prospects)
     parquet_table(spark, "marketing_ext", keyed_prospects, prospect_plan.KEYED_SCHEMA)
     parquet_table(spark, "clients_clean", clean_clients)
     return view_replace(spark, "v_clients", V_CLIENTS_SQL)
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def current_prospects(spark: SparkSession, run: str) -> str:
+    """Folder of the current keyed prospects; before any was published, an empty one in ``run``."""
+    path = published(spark, prospect_plan.KEYED)
+    if path is None:
+        path = f"{run}/no_prospects"
+        spark.createDataFrame([], prospect_plan.KEYED_SCHEMA).write.parquet(path)
+    return path
 
 
 def run_concurrently(tasks: list[Callable[[], object]]) -> list[object]:
@@ -117,15 +115,15 @@ def run_build_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land registrations, write the enriched catalogue, keyed prospects and clean clients (four
     independent jobs, run concurrently), then declare the tables and the owner view. Returns the
     owner view."""
-    raw = lake_path(spark, "raw", "registrations")
+    run = new_run(spark)
+    raw = f"{run}/raw/registrations"
     run_concurrently([
-        lambda: read_table(spark, tables_dir, "registrations").write.mode("overwrite").parquet(raw),
-        lambda: emission_plan.run_enrich_catalogue(spark, tables_dir),
-        lambda: prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed")),
-        lambda: client_plan.run_clean_clients(spark, tables_dir),
+        lambda: read_table(spark, tables_dir, "registrations").write.parquet(raw),
+        lambda: emission_plan.run_enrich_catalogue(spark, tables_dir, run),
+        lambda: prospect_plan.publish_keyed(spark, read_table(spark, tables_dir, "prospects"), run),
+        lambda: client_plan.run_clean_clients(spark, tables_dir, run),
     ])
-    return declare_lake(spark, raw, lake_path(spark, "catalogue_enriched"), lake_path(spark, "prospects_keyed"),
-                        lake_path(spark, "clients_clean"))
+    return declare_lake(spark, raw, f"{run}/catalogue_enriched", current_prospects(spark, run), f"{run}/clients_clean")
 
 
 # --- raw zone and the daily refresh ----------------------------------------------------------
@@ -169,10 +167,11 @@ def landed_counts(spark: SparkSession, tables: dict[str, str | DataFrame], name_
     return out
 
 
-def run_raw_zone_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land catalogue, emissions and registrations unchanged in the raw zone; rows landed per dataset."""
+def run_raw_zone_load(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Land catalogue, emissions and registrations unchanged in the raw zone of the folder ``run``
+    (default: a new one); rows landed per dataset."""
     sources = {name: read_table(spark, tables_dir, table) for name, table in RAW_DATASETS}
-    return raw_zone_load(spark, sources, lake_path(spark, "raw"))
+    return raw_zone_load(spark, sources, f"{run or new_run(spark)}/raw")
 
 
 def run_with_retry(tasks: list[tuple[str, Callable[[], object]]], retries: int = 1) -> dict[str, object]:
@@ -194,23 +193,24 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every step replaces its outputs, so a rerun on the same inputs leaves the same tables.
     """
-    raw_root = lake_path(spark, "raw")
+    run = new_run(spark)
+    raw_root = f"{run}/raw"
 
     def imports():
-        return run_raw_zone_load(spark, tables_dir).collect()
+        return run_raw_zone_load(spark, tables_dir, run).collect()
 
     def enrichment():
         catalogue = spark.read.parquet(f"{raw_root}/catalogue")
         co2 = spark.read.parquet(f"{raw_root}/co2")
-        return emission_plan.write_enriched(spark, emission_plan.enrich(catalogue, co2), lake_path(spark, "catalogue_enriched"))
+        return emission_plan.write_enriched(spark, emission_plan.enrich(catalogue, co2), f"{run}/catalogue_enriched")
 
     def lake():
         run_concurrently([
-            lambda: prospect_plan.load_keyed(spark, read_table(spark, tables_dir, "prospects"), lake_path(spark, "prospects_keyed")),
-            lambda: client_plan.run_clean_clients(spark, tables_dir),
+            lambda: prospect_plan.publish_keyed(spark, read_table(spark, tables_dir, "prospects"), run),
+            lambda: client_plan.run_clean_clients(spark, tables_dir, run),
         ])
-        return declare_lake(spark, f"{raw_root}/registrations", lake_path(spark, "catalogue_enriched"),
-                            lake_path(spark, "prospects_keyed"), lake_path(spark, "clients_clean"))
+        return declare_lake(spark, f"{raw_root}/registrations", f"{run}/catalogue_enriched", current_prospects(spark, run),
+                            f"{run}/clients_clean")
 
     run_with_retry([("imports", imports), ("enrichment", enrichment), ("lake", lake)])
     return landed_counts(

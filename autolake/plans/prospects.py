@@ -62,6 +62,9 @@ def parsed(prospects: DataFrame) -> DataFrame:
     )
 
 
+KEYED = "prospects_keyed"
+
+
 def load_keyed(spark: SparkSession, prospects: DataFrame, path: str) -> DataFrame | None:
     """Replace the keyed prospect table at ``path`` only when every line is valid.
 
@@ -79,6 +82,16 @@ def load_keyed(spark: SparkSession, prospects: DataFrame, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def publish_keyed(spark: SparkSession, prospects: DataFrame, run: str) -> DataFrame | None:
+    """Load the keyed table into the folder ``run`` and make it the current one; None when it was refused."""
+    from autolake.session import publish
+
+    loaded = load_keyed(spark, prospects, f"{run}/{KEYED}")
+    if loaded is not None:
+        publish(spark, KEYED, f"{run}/{KEYED}")
+    return loaded
+
+
 def load_keyed_or_raise(spark: SparkSession, prospects: DataFrame, path: str) -> DataFrame:
     loaded = load_keyed(spark, prospects, path)
     if loaded is None:
@@ -103,13 +116,14 @@ def run_prospect_validation(spark, tables_dir):
 
 
 def run_prospect_load(spark, tables_dir):
-    """Parsed prospect rows. The keyed table in the lake is replaced only when every line is valid;
-    otherwise the previous table stays and the failing lines are written to ``prospects_refused``."""
-    from autolake.session import lake_path
+    """Parsed prospect rows. A new keyed table is published only when every line is valid; otherwise
+    the previous one stays and the failing lines are written to ``prospects_refused``."""
+    from autolake.session import new_run
 
     prospects = read_table(spark, tables_dir, "prospects")
-    if load_keyed(spark, prospects, lake_path(spark, "prospects_keyed")) is None:
-        validation(prospects).write.mode("overwrite").parquet(lake_path(spark, "prospects_refused"))
+    run = new_run(spark)
+    if publish_keyed(spark, prospects, run) is None:
+        validation(prospects).write.parquet(f"{run}/prospects_refused")
     return parsed(prospects)
 
 

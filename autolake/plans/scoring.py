@@ -20,7 +20,7 @@ from autolake.operators.relational import sequential_ids
 from autolake.plans import prospects as prospect_plan
 from autolake.plans import results as result_plan
 from autolake.plans import training as training_plan
-from autolake.session import cut_lineage, lake_path, spread
+from autolake.session import cut_lineage, new_run, spread
 from autolake.sources.tables import read_table
 
 RESULT_COLUMNS = result_plan.RESULT_SCHEMA.fieldNames()
@@ -105,5 +105,5 @@ def run_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, vocab = model_and_vocab(spark, tables_dir)
     loaded = prospect_plan.parsed(read_table(spark, tables_dir, "prospects"))
     rows = score_prospect_rows(model, vocab, loaded)
-    folder = lake_path(spark, "results", training_plan.model_folder(spark, tables_dir).rsplit("/", 1)[-1])
+    folder = new_run(spark)
     return replace_results(spark, rows, posixpath.join(folder, "marketing_result"), posixpath.join(folder, "rejects"))

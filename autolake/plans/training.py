@@ -13,8 +13,8 @@ Steps:
    chosen by a seeded hash order.
 5. Classifiers predict the category from age, sex, rate, family status, children and second car.
 
-Fitted models are saved under the lake's model folder for these input tables and reused by later
-calls, so scoring always uses the saved model. Iterative fits read checkpointed inputs, so a lost
+Fitted models are published for the input tables as they are and reused by later calls, so scoring
+uses the saved model; when a table changes, the next call fits anew. Iterative fits read checkpointed inputs, so a lost
 executor recomputes from saved files, not from the joins upstream.
 """
 
@@ -24,6 +24,7 @@ import hashlib
 import os
 import posixpath
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
@@ -34,7 +35,8 @@ from autolake.models import classifiers, evaluation, features, segments
 from autolake.operators.relational import repeat_rows, sequential_ids
 from autolake.plans import clients as client_plan
 from autolake.plans import lake as lake_plan
-from autolake.session import cut_lineage, lake_path
+from autolake.session import cut_lineage, lake_path, new_run, publish, published
+from autolake.sources.tables import tables_version
 
 SEED = 123
 TRAIN_SHARE = 0.7
@@ -42,10 +44,11 @@ TRAIN_SHARE = 0.7
 MODEL_VERSION = "v1"
 
 
-def model_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Model folder for one set of input tables and the current model definitions."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return lake_path(spark, "models", MODEL_VERSION, tag)
+def models_name(spark: SparkSession, tables_dir: str) -> str:
+    """Name under which the models of the current tables and model definitions are published."""
+    state = tables_version(spark, tables_dir, ("client_docs", "registrations"))
+    tag = hashlib.sha1(f"{tables_dir.rstrip('/')} {state}".encode()).hexdigest()[:12]
+    return posixpath.join("models", MODEL_VERSION, tag)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -77,7 +80,8 @@ def split_rows(labelled: DataFrame, seed: int = SEED, share: float = TRAIN_SHARE
     numbered = sequential_ids(keyed, ["__h", "doc_id", "vehicle_category"], "__rank",
                               bucket_expr=F.shiftright(F.col("__h"), 44))
     n = complete.agg(F.count(F.lit(1)).alias("__n"))
-    cut = F.floor(F.col("__n") * F.lit(share))
+    exact = Fraction(str(share))
+    cut = F.expr(f"(__n * {exact.numerator}) div {exact.denominator}")
     return numbered.crossJoin(F.broadcast(n)).withColumn(
         "split", F.when(F.col("__rank") <= cut, F.lit("train")).otherwise(F.lit("test"))
     ).drop("__h", "__rank", "__n")
@@ -89,6 +93,7 @@ class CategoryData:
 
     spark: SparkSession
     tables_dir: str
+    name: str
     folder: str
     clean: DataFrame
     view: DataFrame
@@ -118,10 +123,11 @@ _CACHE: dict = {}
 
 def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     """Build (or reuse within this session) the segmentation, labels and split for ``tables_dir``."""
-    key = (id(spark), tables_dir.rstrip("/"), lake_path(spark))
+    name = models_name(spark, tables_dir)
+    key = (id(spark), name, lake_path(spark))
     if key in _CACHE:
         return _CACHE[key]
-    folder = model_folder(spark, tables_dir)
+    folder = published(spark, name) or posixpath.join(new_run(spark), "models")
     clean = client_plan.clean_clients_from_tables(spark, tables_dir)
     view = lake_plan.owner_view_from_tables(spark, tables_dir)
     z_rows, _, z_cols = segmentation_inputs(view)
@@ -143,7 +149,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     split = cut_lineage(split_rows(labelled), spread_rows=True)
     vocab_df = features.vocabulary(clean)
     vocab = features.vocabulary_lists(vocab_df)
-    data = CategoryData(spark, tables_dir, folder, clean, view, z_rows, z_cols, kmeans, clustered, profile,
+    data = CategoryData(spark, tables_dir, name, folder, clean, view, z_rows, z_cols, kmeans, clustered, profile,
                         view_categories, labelled, split, vocab, vocab_df)
     _CACHE[key] = data
     return data
@@ -194,6 +200,7 @@ def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERI
         data.fitted[name] = model
         if name == FOREST:
             write_training_report(data)
+            publish(data.spark, data.name, data.folder)
     return model
 
 

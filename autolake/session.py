@@ -7,7 +7,10 @@ Nothing here creates a session for library code; jobs receive the session they r
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "spark.autolake.lake.dir"
@@ -52,6 +55,33 @@ def lake_path(spark: SparkSession, *parts: str) -> str:
     return _join(lake_root(spark), *parts)
 
 
+def new_run(spark: SparkSession) -> str:
+    """A new folder for what one run of a job writes.
+
+    Runs never write to each other's folders, so jobs may run side by side, and a DataFrame over an
+    earlier run's output stays readable.
+    """
+    return lake_path(spark, "runs", uuid.uuid4().hex)
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``path`` the current version of ``name``, after everything in it is written."""
+    entry = spark.createDataFrame([(time.time_ns(), path)], "at bigint, path string")
+    entry.coalesce(1).write.parquet(lake_path(spark, "published", name, uuid.uuid4().hex))
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """Folder of the version of ``name`` published last; None before the first."""
+    try:
+        entries = spark.read.schema("at bigint, path string").parquet(lake_path(spark, "published", name, "*"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    latest = entries.orderBy("at", ascending=False).first()
+    return latest.path if latest else None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's checkpoint folder, set under the lake only when the session has none."""
     sc = spark.sparkContext

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from autolake.sources.files import CSV_MARKS
+
 
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -29,7 +31,8 @@ def external_text_table(spark: SparkSession, name: str, schema: T.StructType, lo
     spark.sql(
         f"CREATE TABLE {_ident(name)} ({_ddl(schema)}) USING csv "
         f"OPTIONS (header {_literal(str(skip_header).lower())}, delimiter {_literal(delimiter)}, "
-        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', multiLine 'true', "
+        + ", ".join(f"{_ident(k)} {_literal(v)}" for k, v in CSV_MARKS.items()) + ") "
         f"LOCATION {_literal(location)}"
     )
     return spark.table(name)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options that keep text exactly as written: no trimming on write, explicit NULL spelling.
+#: Quotes inside quoted texts are doubled, as other CSV readers expect.
+CSV_MARKS = {"escape": '"'}
+
 _CSV_WRITE_OPTIONS = {
+    **CSV_MARKS,
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -87,7 +87,7 @@ def land_parsed_requests(spark: SparkSession, source: str, target: str, checkpoi
 
 
 # Bumped whenever a stream's output definition changes, so a new definition starts a new stream.
-STREAM_VERSION = "v1"
+STREAM_VERSION = "v2"
 
 
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -108,6 +108,12 @@ def run_stream_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- scoring stream ---------------------------------------------------------------------------
 
 
+SCORED_SCHEMA = (
+    "request_id bigint, id bigint, age int, sexe string, taux int, situationfamiliale string, nbenfantsacharge int, "
+    "deuxiemevoiture int, categorie string"
+)
+
+
 def score_accepted(model, vocab, accepted: DataFrame) -> DataFrame:
     """Accepted requests -> result rows without ids: conformed, numbers rounded half away from
     zero, category predicted (NULL when a feature is NULL)."""
@@ -128,8 +134,8 @@ def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_
     """Score requests as they arrive; append accepted results and write rejects with a reason.
 
     ``start_id`` is a one-row frame with ``max_id``, the largest id already stored. Ids continue
-    after the largest id of earlier batches, kept in a small per-batch ledger, so a replayed batch
-    gets the same ids and overwrites its own partition.
+    after the largest id stored or given to earlier batches. A small ledger keeps each batch's range, so
+    a replayed batch gets the same ids and overwrites its own partition.
     """
     from pyspark.sql import functions as F
 
@@ -138,21 +144,23 @@ def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_
     use_rocksdb_state(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = request_plan.parse(batch)
+        parsed = request_plan.parse(batch).persist()
         write_batch_partition(request_plan.rejects(parsed), rejects, batch_id)
-        earlier = read_batches(spark, ledger, before=batch_id)
-        if earlier is not None and earlier.limit(1).count() > 0:
-            base = earlier.agg(F.max("last_id").alias("base"))
-        else:
-            base = start_id.select(F.coalesce(F.col("max_id"), F.lit(0)).alias("base"))
+        seen = read_batches(spark, ledger)
+        own = seen.where(F.col("batch_id") == batch_id).first() if seen is not None else None
+        if own is None:
+            before = seen.agg(F.max("last_id")).first()[0] if seen is not None else None
+            first = max(before or 0, start_id.first()["max_id"] or 0)
+            # Recorded before any row is written, with room for every request, so that a replay numbers alike.
+            own = (first, first + parsed.count())
+            start_row = spark.createDataFrame([own], "first_id bigint, last_id bigint")
+            write_batch_partition(start_row, ledger, batch_id)
+        base = spark.createDataFrame([(own[0],)], "base bigint")
         scored = score_accepted(model, vocab, request_plan.accepted(parsed))
         numbered = sequential_ids(scored, ["request_id"], "__n")
         with_ids = numbered.crossJoin(F.broadcast(base)).withColumn("id", F.col("base") + F.col("__n")).drop("base", "__n")
         write_batch_partition(with_ids, results, batch_id)
-        landed = spark.read.parquet(results).where(F.col("batch_id") == batch_id)
-        last = landed.agg(F.max("id").alias("m")).crossJoin(F.broadcast(base)).select(
-            F.coalesce(F.col("m"), F.col("base")).alias("last_id"))
-        write_batch_partition(last, ledger, batch_id)
+        parsed.unpersist()
 
     query = (
         first_arrivals(request_stream(spark, source, max_files_per_trigger))
@@ -163,6 +171,8 @@ def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_
     )
     query.awaitTermination()
     landed = read_batches(spark, results)
+    if landed is None:  # no request was accepted yet
+        landed = spark.createDataFrame([], SCORED_SCHEMA)
     return landed.select("request_id", "id", "age", "sexe", "taux", "situationfamiliale", "nbenfantsacharge",
                          "deuxiemevoiture", "categorie")
 
