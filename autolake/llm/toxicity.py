@@ -115,10 +115,12 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Stems of four to eight letters and whole words, with the logarithm of their odds in toxic texts."""
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     pairs = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.struct(F.get("words", i - 1).alias("before"), F.get("words", i).alias("word")))
-    seen = (
-        sample.select("toxic", words.alias("words")).where(F.size("words") > 1)
-        .select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair.before", "pair.word")
-        .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("clean"))
+    # Saved, so that texts are split once and not again for every pair of words.
+    split = saved(sample.select("toxic", words.alias("words")).where(F.size("words") > 1), "words")
+    seen = saved(
+        split.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair.before", "pair.word")
+        .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("clean")),
+        "surroundings",
     )
     stems = F.array_distinct(F.concat(F.array("word"), F.transform(F.array(*map(F.lit, (4, 5, 6, 8))), lambda n: F.left("word", n))))
     by_stem = (
