@@ -107,3 +107,20 @@ def run_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = score_prospect_rows(model, vocab, loaded)
     folder = new_run(spark)
     return replace_results(spark, rows, posixpath.join(folder, "marketing_result"), posixpath.join(folder, "rejects"))
+
+
+def category_mix(scored: DataFrame) -> DataFrame:
+    """Predicted categories of scored rows, counted by family status and sex; NULL is a value of its own."""
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    return scored.groupBy("situationfamiliale", "sexe").agg(
+        count(F.col("categorie") == "Familiale", "familiale"),
+        count(F.col("categorie") == "Citadine", "citadine"),
+        count(F.col("categorie") == "Berline de Luxe", "berline_de_luxe"),
+        count(F.col("categorie").isNull(), "unpredicted"),
+        F.count(F.lit(1)).alias("prospects"),
+    )
+
+
+def run_prospect_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The marketing view of a scoring run: predicted categories by family status and sex."""
+    return category_mix(run_score_prospects(spark, tables_dir))

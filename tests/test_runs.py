@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from autolake.functions.requests import parse_fields
 from autolake.plans import lake, training
+from autolake.plans.scoring import category_mix
 from autolake.session import published
 from autolake.sources.tables import tables_version
 
@@ -51,3 +52,10 @@ def test_split_takes_seven_tenths_exactly(spark):
         F.col("id").cast("string").alias("doc_id"), F.lit("p").alias("immatriculation"), F.lit("c").alias("vehicle_category")
     ).withColumns(features)
     assert training.split_rows(rows).where("split = 'train'").count() == 63
+
+
+def test_category_mix_counts_nulls_apart(spark):
+    rows = [("En Couple", "F", "Familiale"), ("En Couple", "F", "Citadine"), ("En Couple", "F", "Familiale"), (None, "F", None), (None, None, None)]
+    scored = spark.createDataFrame(rows, "situationfamiliale string, sexe string, categorie string")
+    got = {tuple(r) for r in category_mix(scored).collect()}
+    assert got == {("En Couple", "F", 2, 1, 0, 0, 3), (None, "F", 0, 0, 0, 1, 1), (None, None, 0, 0, 0, 1, 1)}
