@@ -29,7 +29,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 _END = "</w>"
 #: Marks the end of a word in the match automaton; no byte is written as this character.
 _STOP = "\0"
-#: Encoded words that a task remembers before it starts afresh.
+#: Encoded words that a task remembers; the next text after that starts afresh.
 REMEMBERED_WORDS = 400_000
 
 
@@ -115,23 +115,31 @@ class WordBpe:
             ids.append(token)
         return tuple(ids[::-1])
 
+    def _encode_part(self, part: str) -> tuple[int, ...]:
+        words = self.words.findall(part)
+        if words == [part]:
+            found = self.encode_word(part)
+        else:
+            found = tuple(i for word in words for i in (self.known.get(word) or self._encode_part(word)))
+        self.known[part] = found
+        return found
+
     def encode(self, text: str | None) -> list[int]:
         """Ids of a whole text; null and empty texts have none. Special tokens in the text keep their ids."""
         ids: list[int] = []
         if not text:
             return ids
         known = self.known
+        if len(known) >= REMEMBERED_WORDS:
+            known.clear()
         for piece in self.split_special.split(text) if self.split_special and "<|" in text else [text]:
             if piece in self.special:
                 ids.append(self.special[piece])
                 continue
-            for word in self.words.findall(normalize("NFC", piece).replace("Σ", "σ").lower()):
-                found = known.get(word)
-                if found is None:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    found = known[word] = self.encode_word(word)
-                ids += found
+            # No word holds a space or line break, so what stands between them can be looked up as a whole.
+            for part in normalize("NFC", piece).replace("Σ", "σ").lower().replace("\n", " ").split(" "):
+                found = known.get(part)
+                ids += self._encode_part(part) if found is None else found
         return ids
 
     def decode(self, ids) -> str:
@@ -165,7 +173,7 @@ def tokenizer_functions(spark: SparkSession, vocabulary_path: str):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         bpe = _loaded(name)
-        return pa.array([bpe.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
+        return pa.array([bpe.decode(row.values.to_pylist()) if row.is_valid else "" for row in ids], pa.string())
 
     return encode, decode
 
