@@ -30,7 +30,7 @@ _END = "</w>"
 #: Marks the end of a word in the match automaton; no byte is written as this character.
 _STOP = "\0"
 #: Encoded words that a task remembers; the next text after that starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def _byte_letters() -> dict[int, str]:
