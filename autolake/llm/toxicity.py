@@ -118,7 +118,7 @@ def _learn_lexicon(sample: DataFrame) -> dict[str, float]:
     # Saved, so that texts are split once and not again for every pair of words.
     split = saved(sample.select("toxic", words.alias("words")).where(F.size("words") > 1), "words")
     seen = saved(
-        split.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair.before", "pair.word")
+        split.select("toxic", F.explode(pairs).alias("pair")).groupBy("pair.before", "pair.word")
         .agg(F.max("toxic").alias("toxic"), F.min("toxic").alias("clean")),
         "surroundings",
     )
