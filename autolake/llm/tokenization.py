@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import math
 import os
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from unicodedata import normalize
 
@@ -29,8 +31,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 _END = "</w>"
 #: Marks the end of a word in the match automaton; no byte is written as this character.
 _STOP = "\0"
-#: Encoded words that a task remembers; the next text after that starts afresh.
+#: Encoded words that a task remembers, and their greatest length; the next text after that starts afresh.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_LENGTH = 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -40,6 +43,19 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Remembered(dict):
+    """Ids of text parts, packed as 32-bit integers; parts that are new are encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.encode(part)
+        if len(part) <= REMEMBERED_LENGTH:
+            self[part] = ids
+        return ids
+
+
 class WordBpe:
     """Encoder and decoder for a tokenizer file that splits lower-cased text into words."""
 
@@ -63,10 +79,10 @@ class WordBpe:
         for token, i in self.vocabulary.items():
             ends = token.endswith(_END) and token != _END
             text = token.removesuffix(_END) if ends else token
-            self.endings.add_word(text + _STOP * ends, (i, len(text), ends))
+            self.endings.add_word(text + _STOP * ends, (i, len(text) + ends))
         self.endings.make_automaton()
         self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Remembered(self._encode_part)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that stand at one edge of ``token`` while it is built, each with the rank that absorbs it."""
@@ -97,50 +113,46 @@ class WordBpe:
             else:
                 j += 1
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> list[int]:
         """Ids of one word (already lower-cased and normalised)."""
         text = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        size = len(text)
-        last: list[tuple[int, int] | None] = [None] * (size + 1)
-        for at, (token, length, ends) in self.endings.iter(text + _STOP):
-            end = size if ends else at + 1
-            if (end == size) != ends or last[end] is not None:
+        size, compatible = len(text), self.compatible
+        # The mark after the word counts as its last letter, so that only word-end tokens reach it.
+        last: list[int | None] = [None] * (size + 2)
+        starts = [0] * (size + 2)
+        for at, (token, length) in self.endings.iter(text + _STOP):
+            end = at + 1
+            if end == size or last[end] is not None:
                 continue
             start = end - length
-            if start == 0 or (last[start] is not None and self.compatible(last[start][0], token)):
-                last[end] = (token, start)
-        ids, at = [], size
+            if start == 0 or (last[start] is not None and compatible(last[start], token)):
+                last[end], starts[end] = token, start
+        ids, at = [], size + 1
         while at:
-            token, at = last[at]
-            ids.append(token)
-        return tuple(ids[::-1])
+            ids.append(last[at])
+            at = starts[at]
+        return ids[::-1]
 
-    def _encode_part(self, part: str) -> tuple[int, ...]:
+    def _encode_part(self, part: str) -> bytes:
         words = self.words.findall(part)
         if words == [part]:
-            found = self.encode_word(part)
-        else:
-            found = tuple(i for word in words for i in (self.known.get(word) or self._encode_part(word)))
-        self.known[part] = found
-        return found
+            return array("i", self.encode_word(part)).tobytes()
+        return b"".join([self.known[word] for word in words])
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; null and empty texts have none. Special tokens in the text keep their ids."""
-        ids: list[int] = []
-        if not text:
-            return ids
-        known = self.known
-        if len(known) >= REMEMBERED_WORDS:
-            known.clear()
+        if len(self.known) >= REMEMBERED_WORDS:
+            self.known.clear()
+        found: list[bytes] = []
+        text = text or ""
         for piece in self.split_special.split(text) if self.split_special and "<|" in text else [text]:
             if piece in self.special:
-                ids.append(self.special[piece])
+                found.append(array("i", [self.special[piece]]).tobytes())
                 continue
             # No word holds a space or line break, so what stands between them can be looked up as a whole.
-            for part in normalize("NFC", piece).replace("Σ", "σ").lower().replace("\n", " ").split(" "):
-                found = known.get(part)
-                ids += self._encode_part(part) if found is None else found
-        return ids
+            parts = normalize("NFC", piece).replace("Σ", "σ").lower().replace("\n", " ").split(" ")
+            found.extend(map(self.known.__getitem__, parts))
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids) -> str:
         """The tokens' texts, word-end marks included, joined by one space."""
@@ -165,7 +177,7 @@ def tokenizer_functions(spark: SparkSession, vocabulary_path: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = _loaded(name)
-        ids = [np.array(bpe.encode(text.as_py()), np.int32) for text in texts]
+        ids = [bpe.encode(text.as_py()) for text in texts]
         ends = np.cumsum([0, *map(len, ids)])
         values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))

@@ -23,9 +23,9 @@ def test_encoding_equals_the_tokenizers_library():
     texts += ["".join(rng.choice("abcdehinost'1é !") for _ in range(120)) for _ in range(400)]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert bpe.encode(text) == ids
+        assert bpe.encode(text).tolist() == ids
         assert bpe.decode(ids) == library.decode(ids, skip_special_tokens=False)
-    assert bpe.encode(None) == []
+    assert bpe.encode(None).tolist() == []
 
 
 def test_encoded_documents_keep_other_columns(spark, odd_dir):
