@@ -41,7 +41,10 @@ from autolake.sources.tables import tables_version
 SEED = 123
 TRAIN_SHARE = 0.7
 # Bumped whenever a model definition changes, so saved models of an older definition are not reused.
-MODEL_VERSION = "v1"
+MODEL_VERSION = "v2"
+# Training rows that a forest is fitted on, at most (about). Unpruned trees grow with their rows, and the
+# fitted forest has to fit in memory wherever it scores. All test rows are still predicted.
+MAX_FITTING_ROWS = 100_000
 
 
 def models_name(spark: SparkSession, tables_dir: str) -> str:
@@ -180,6 +183,15 @@ def _segmentation_condition():
 FOREST = "category_forest"
 
 
+def fitting_rows(train: DataFrame, max_rows: int = MAX_FITTING_ROWS) -> DataFrame:
+    """All training rows, or about ``max_rows`` of a larger table, drawn by a hash of the client."""
+    share = max_rows / max(1, train.count())
+    if share >= 1:
+        return train
+    steps = 2**40
+    return train.where(F.pmod(F.xxhash64(F.lit("fitting"), "doc_id"), F.lit(steps)) < F.lit(int(share * steps)))
+
+
 def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERIC_FEATURES,
                  categorical=features.CATEGORICAL_FEATURES) -> PipelineModel:
     """The saved forest for these tables, fitted on the training rows when not saved yet.
@@ -194,7 +206,7 @@ def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERI
         model = PipelineModel.load(pipeline_path)
         data.fitted[name] = model
     else:
-        model = classifiers.forest_pipeline(data.vocab, numeric, categorical, seed=SEED).fit(data.train)
+        model = classifiers.forest_pipeline(data.vocab, numeric, categorical, seed=SEED).fit(fitting_rows(data.train))
         model.write().overwrite().save(pipeline_path)
         data.vocab_df.write.mode("overwrite").parquet(posixpath.join(path, "vocabulary"))
         data.fitted[name] = model

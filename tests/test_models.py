@@ -142,3 +142,12 @@ def test_refinement_moves_rows_to_their_nearest_mean(spark):
     out = sorted((r.z, r.cluster) for r in refine_to_fixed_point(df, ["z"]).collect())
     clusters = [c for _, c in out]
     assert clusters[0] == clusters[1] and clusters[2] == clusters[3] and clusters[0] != clusters[2]
+
+
+def test_forest_fits_on_a_bounded_share_of_many_rows(spark):
+    rows = spark.range(20_000).selectExpr("cast(id as string) as doc_id")
+    assert training.fitting_rows(rows, 20_000).count() == 20_000
+    drawn = training.fitting_rows(rows, 2_000)
+    assert 1_700 < drawn.count() < 2_300
+    assert drawn.exceptAll(training.fitting_rows(rows, 2_000)).isEmpty()
+    assert training.fitting_rows(rows.limit(0), 10).count() == 0
