@@ -142,6 +142,17 @@ def unmatched_clients(clients: DataFrame, registrations: DataFrame) -> DataFrame
     return clients.join(registration_plates(registrations), "immatriculation", "left_anti").select("doc_id", "immatriculation")
 
 
+def plate_repair(unmatched: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Registered plates that an unmatched client's plate equals but for letter case and separators."""
+    bare = lambda c: F.nullif(F.upper(F.regexp_replace(c, "[^A-Za-z0-9]", "")), F.lit(""))
+    registered = registration_plates(registrations).select(
+        F.col("immatriculation").alias("registered_immatriculation"), bare("immatriculation").alias("bare")
+    )
+    return unmatched.withColumn("bare", bare("immatriculation")).join(registered, "bare").select(
+        "doc_id", "immatriculation", "registered_immatriculation"
+    )
+
+
 def plate_fanout(clients: DataFrame, registrations: DataFrame) -> DataFrame:
     """Plates shared by several clients or registrations, from per-plate counts on each side.
 
@@ -217,6 +228,11 @@ def run_unmatched_clients(spark, tables_dir):
     return unmatched_clients(clean_clients_from_tables(spark, tables_dir), read_table(spark, tables_dir, "registrations"))
 
 
+def run_plate_repair(spark, tables_dir):
+    """Unmatched clients whose plate differs from a registered one only in letter case or separators."""
+    return plate_repair(run_unmatched_clients(spark, tables_dir), read_table(spark, tables_dir, "registrations"))
+
+
 def run_plate_fanout(spark, tables_dir):
     """Plates shared by several clients or registrations, with the owner-view and labelled rows they produce."""
     return plate_fanout(clean_clients_from_tables(spark, tables_dir), read_table(spark, tables_dir, "registrations"))
@@ -305,6 +321,13 @@ SELECT doc_id, immatriculation FROM c
 WHERE NOT EXISTS (SELECT 1 FROM registrations r WHERE r.immatriculation = c.immatriculation)
 """
 
+PLATE_REPAIR_SQL = "WITH u AS (" + UNMATCHED_CLIENTS_SQL + """),
+r AS (SELECT DISTINCT immatriculation FROM registrations)
+SELECT u.doc_id, u.immatriculation, r.immatriculation AS registered_immatriculation
+FROM u JOIN r ON upper(regexp_replace(u.immatriculation, '[^A-Za-z0-9]', '', 'g')) = upper(regexp_replace(r.immatriculation, '[^A-Za-z0-9]', '', 'g'))
+WHERE regexp_matches(u.immatriculation, '[A-Za-z0-9]')
+"""
+
 PLATE_FANOUT_SQL = "WITH c AS (" + CLEAN_CLIENTS_SQL + """),
 cc AS (SELECT immatriculation, count(*) AS clients FROM c GROUP BY 1),
 rr AS (SELECT immatriculation, count(*) AS registrations FROM registrations WHERE immatriculation IS NOT NULL GROUP BY 1)

@@ -65,11 +65,6 @@ def encode(df: DataFrame) -> DataFrame:
     return df.withColumn("deuxiemevoiture", F.col("deuxiemevoiture").cast("int"))
 
 
-def model_and_vocab(spark: SparkSession, tables_dir: str):
-    data = training_plan.category_data(spark, tables_dir)
-    return training_plan.forest_model(data), data.vocab
-
-
 def as_model_input(df: DataFrame) -> DataFrame:
     """The model codes second car as the clean client text ``true`` / ``false``."""
     return df.withColumn("deuxiemevoiture", F.when(F.col("deuxiemevoiture"), F.lit("true")).when(
@@ -102,10 +97,14 @@ def replace_results(spark: SparkSession, rows: DataFrame, target: str, rejects:
 
 def run_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the loaded prospects with the saved model and replace the validated result table."""
-    model, vocab = model_and_vocab(spark, tables_dir)
+    return score_prospects_into(spark, tables_dir, new_run(spark))
+
+
+def score_prospects_into(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Score the loaded prospects into the result table in ``folder``, replacing its rows."""
+    model, vocab = training_plan.scoring_model(spark, tables_dir)
     loaded = prospect_plan.parsed(read_table(spark, tables_dir, "prospects"))
     rows = score_prospect_rows(model, vocab, loaded)
-    folder = new_run(spark)
     return replace_results(spark, rows, posixpath.join(folder, "marketing_result"), posixpath.join(folder, "rejects"))
 
 

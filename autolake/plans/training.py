@@ -26,6 +26,7 @@ import posixpath
 from dataclasses import dataclass, field
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ def models_name(spark: SparkSession, tables_dir: str) -> str:
     return posixpath.join("models", MODEL_VERSION, tag)
 
 
+def latest_name(tables_dir: str) -> str:
+    """Name under which the models fitted last on the tables of a folder are published."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join("latest_models", MODEL_VERSION, tag)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(posixpath.join(path, "metadata")).limit(1).count()
@@ -213,6 +220,7 @@ def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERI
         if name == FOREST:
             write_training_report(data)
             publish(data.spark, data.name, data.folder)
+            publish(data.spark, latest_name(data.tables_dir), data.folder)
     return model
 
 
@@ -228,8 +236,43 @@ def saved_predictions(data: CategoryData, key: str, compute) -> DataFrame:
     return data.fitted[cache_key]
 
 
+def forest_test_rows(data: CategoryData) -> DataFrame:
+    """Test rows with their plate and the forest's prediction."""
+    return saved_predictions(data, FOREST, lambda: forest_model(data).transform(data.test).select(
+        "doc_id", "immatriculation", "vehicle_category", "predicted"))
+
+
 def forest_test_predictions(data: CategoryData) -> DataFrame:
-    return saved_predictions(data, FOREST, lambda: predictions(forest_model(data), data.test))
+    return forest_test_rows(data).drop("immatriculation")
+
+
+_LOADED: dict = {}
+
+
+def scoring_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, dict]:
+    """The category forest and its vocabulary, from their saved files alone.
+
+    A model is fitted only if none is saved for the training tables as they are. If those tables are
+    gone, the model saved last for ``tables_dir`` is used.
+    """
+    try:
+        folder = published(spark, models_name(spark, tables_dir))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        folder = published(spark, latest_name(tables_dir))
+        if folder is None:
+            raise
+    if folder is None:
+        data = category_data(spark, tables_dir)
+        forest_model(data)
+        folder = data.folder
+    key = (id(spark), folder)
+    if key not in _LOADED:
+        path = posixpath.join(folder, FOREST)
+        vocab = features.vocabulary_lists(spark.read.parquet(posixpath.join(path, "vocabulary")))
+        _LOADED[key] = PipelineModel.load(posixpath.join(path, "pipeline")), vocab
+    return _LOADED[key]
 
 
 def write_training_report(data: CategoryData) -> None:

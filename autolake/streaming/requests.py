@@ -179,14 +179,67 @@ def score_requests_stream(spark: SparkSession, source: str, model, vocab, start_
 
 def run_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score requests as they arrive and append accepted results; restartable without duplicates."""
+    from autolake.sources.tables import read_table, table_path
+
+    base = stream_folder(spark, "scoring", table_path(tables_dir, "score_requests"))
+    return append_scored_requests(spark, tables_dir, read_table(spark, tables_dir, "marketing_results"), base)
+
+
+def append_scored_requests(spark: SparkSession, tables_dir: str, stored: DataFrame, folder: str) -> DataFrame:
+    """Score the requests not yet in ``folder`` and append them there, with ids above those in ``stored``."""
+    from pyspark.sql import functions as F
+
+    from autolake.plans import training
+    from autolake.sources.tables import table_path
+
+    model, vocab = training.scoring_model(spark, tables_dir)
+    return score_requests_stream(
+        spark, table_path(tables_dir, "score_requests"), model, vocab, stored.agg(F.max("id").alias("max_id")),
+        f"{folder}/results", f"{folder}/rejects", f"{folder}/ledger", f"{folder}/checkpoint", FILES_PER_TRIGGER,
+    )
+
+
+def run_shared_result_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One result table, newest first: the prospect batch replaces it, scored requests extend it.
+
+    Requests are appended beside the batch rows, which stay as written. The table's folder also holds
+    the stream's checkpoint, so calling ``append_scored_requests`` on it again adds only new requests.
+    """
     from pyspark.sql import functions as F
 
+    from autolake.operators.relational import ordered_desc
     from autolake.plans import scoring
-    from autolake.sources.tables import read_table, table_path
+    from autolake.session import new_run
 
-    model, vocab = scoring.model_and_vocab(spark, tables_dir)
-    source = table_path(tables_dir, "score_requests")
-    base = stream_folder(spark, "scoring", source)
-    start = read_table(spark, tables_dir, "marketing_results").agg(F.max("id").alias("max_id"))
-    return score_requests_stream(spark, source, model, vocab, start, f"{base}/results", f"{base}/rejects",
-                                 f"{base}/ledger", f"{base}/checkpoint", FILES_PER_TRIGGER)
+    table = new_run(spark)
+    batch = scoring.score_prospects_into(spark, tables_dir, f"{table}/batch")
+    requests = append_scored_requests(spark, tables_dir, batch, f"{table}/requests")
+    rows = batch.withColumn("request_id", F.lit(None).cast("bigint")).unionByName(requests)
+    return ordered_desc(rows.select("id", "request_id", *[c for c in batch.columns if c != "id"]), "id")
+
+
+def category_drift(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """Share of each category among the results of each UTC day on which their requests were received.
+
+    A request that arrives again counts on the day of its first arrival.
+    """
+    from pyspark.sql import functions as F
+
+    from autolake.functions.recode import CATEGORIES
+
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.min("received_at")) / 86_400_000_000).cast("int"))
+    received = requests.groupBy("request_id").agg(day.alias("day"))
+    per_day = results.select("request_id", "categorie").join(received, "request_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("day_results"), *[F.count_if(F.col("categorie") == c).alias(c) for c in CATEGORIES]
+    )
+    counts = F.array(*[F.struct(F.lit(c).alias("categorie"), F.col(c).alias("results")) for c in CATEGORIES])
+    return per_day.select("day", F.explode(counts).alias("of"), "day_results").select(
+        "day", "of.categorie", "of.results", "day_results", (F.col("of.results") / F.col("day_results")).alias("share")
+    )
+
+
+def run_category_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each predicted category among scored requests per day received."""
+    from autolake.sources.tables import read_table
+
+    return category_drift(run_stream_scoring(spark, tables_dir), read_table(spark, tables_dir, "score_requests"))

@@ -26,6 +26,7 @@ CASES = [
     (clients.run_children_when_single, clients.CHILDREN_WHEN_SINGLE_SQL),
     (clients.run_client_value_counts, clients.CLIENT_VALUE_COUNTS_SQL),
     (clients.run_unmatched_clients, clients.UNMATCHED_CLIENTS_SQL),
+    (clients.run_plate_repair, clients.PLATE_REPAIR_SQL),
     (clients.run_plate_fanout, clients.PLATE_FANOUT_SQL),
 ]
 

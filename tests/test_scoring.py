@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from autolake.plans import prospects, requests, scoring
+from autolake.plans import prospects, requests, scoring, training
 from autolake.streaming import requests as stream_jobs
 
 
@@ -54,7 +54,7 @@ def test_stream_scoring_restart_and_disjoint_rejects(spark, sf_small):
     half.coalesce(1).write.parquet(os.path.join(staged, "a"))
     rest.coalesce(1).write.parquet(os.path.join(staged, "b"))
     os.makedirs(inbox)
-    model, vocab = scoring.model_and_vocab(spark, sf_small)
+    model, vocab = training.scoring_model(spark, sf_small)
     start = spark.read.parquet(os.path.join(sf_small, "marketing_results.parquet")).agg(F.max("id").alias("max_id"))
     paths = {k: os.path.join(work, k) for k in ("results", "rejects", "ledger", "checkpoint")}
 
