@@ -2,7 +2,7 @@
 
 A run sends every document down a path of tokens sampled from its shingle set; documents that follow
 the same path share all its tokens. A bucket of documents that is still large is split again by a
-further sampled token, small ones are compared by brute force. Similar documents part ways at each
+further sampled token, small ones and those that stay large are compared by brute force. Similar documents part ways at each
 step with a small chance only, and enough independent runs bring the recall to its target.
 
 Runs find which documents belong together. Within each such group the exact shingle sets are then
@@ -26,13 +26,12 @@ from autolake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Chance that a pair at the least similarity is found, if its bucket is split ``USUAL_DEPTH`` times.
+#: Chance that a pair at the least similarity is found, also where its path has all ``MAX_DEPTH`` tokens.
 RECALL = 0.999
-USUAL_DEPTH = 3
-#: Documents compared by brute force at once, and splits after which a bucket counts as one group of copies.
+#: Buckets of more than ``SMALL`` documents are split on, until their paths have ``MAX_DEPTH`` tokens.
 SMALL = 256
 MAX_DEPTH = 6
-#: Exact comparison works on blocks of so many documents.
+#: Larger buckets and groups are compared in blocks of so many documents, each block with every other.
 BLOCK = 1024
 
 _SAMPLES = 128
@@ -42,7 +41,7 @@ _STEP = 512
 
 def path_runs(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """Runs until a pair of the least similarity has met with the chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**USUAL_DEPTH))
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**MAX_DEPTH))
 
 
 def sampled_tokens(shingles: np.ndarray) -> np.ndarray:
@@ -71,33 +70,32 @@ def _sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """Buckets (``path``, ``set_key``, ``part``) to compare by brute force."""
+    """Buckets (``path``, ``set_key``, ``part``) to compare by brute force; any two sets of a path share a part."""
     members = saved(sets.select("set_key", F.posexplode("tokens").alias("run", "token")).select("set_key", F.xxhash64("run", "token").alias("path")), "paths")
     ready = []
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("content")).where("n > 1")
-        # The same documents often meet again in other runs; comparing them once is enough.
-        sizes = saved(sizes.groupBy("content", "n").agg(F.min("path").alias("path")).select("path", "n"), "sizes")
+        sizes = saved(sizes, "sizes")
         small = F.col("n") <= SMALL if depth < MAX_DEPTH else F.lit(True)
-        ready.append(members.join(sizes.where(small), "path"))
+        # The same documents often meet again in other runs. Comparing them once is enough, but each run splits them its own way.
+        compared = sizes.where(small).groupBy("content", "n").agg(F.min("path").alias("path")).select("path", "n")
+        ready.append(members.join(compared, "path"))
         if depth == MAX_DEPTH or sizes.where(~small).isEmpty():
             break
         place = F.pmod(F.xxhash64("path", F.lit("place")), F.lit(_SAMPLES)).cast("int") + 1
         token = F.expr("substring(signature, place, 1)")
         members = saved(
-            members.join(sizes.where(~small), "path").join(sets.select("set_key", "signature"), "set_key").withColumn("place", place)
+            members.join(sizes.where(~small).select("path"), "path").join(sets.select("set_key", "signature"), "set_key").withColumn("place", place)
             .select("set_key", F.xxhash64("path", "place", token).alias("path")),
             "paths",
         )
     buckets = reduce(DataFrame.unionByName, ready)
-    # What no split takes apart is one large group of copies: it is dealt out in parts, and a few of
-    # its members stand in every part to hold them together.
-    parts = F.ceil(F.col("n") / SMALL).cast("int")
-    own = F.pmod(F.xxhash64("set_key", "path"), parts).cast("int")
-    everywhere = F.pmod(F.xxhash64("set_key", F.lit("link")), F.col("n")) < 32
-    return buckets.select(
-        "path", "set_key", F.explode(F.when((parts > 1) & everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))).alias("part")
-    )
+    # A part of a large bucket holds two of its blocks, so that every block meets every other.
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("set_key", "path"), blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: (other != own) | (blocks == 1))
+    parts = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+    return buckets.select("path", "set_key", F.explode(parts).alias("part"))
 
 
 def _alike(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -114,10 +112,12 @@ def _alike(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         found = []
         for size in np.unique(counts[counts > 1]):
             starts = fresh[counts == size]
-            for chunk in np.array_split(starts, math.ceil(len(starts) * size * size * _SAMPLES / 2**25)):
+            for chunk in np.array_split(starts, math.ceil(len(starts) * size * size / 2**20)):
                 rows = chunk[:, None] + np.arange(size)
-                close = (signatures[rows][:, :, None] == signatures[rows][:, None]).sum(axis=3) >= least
-                label = _lowest_reachable(close, np.broadcast_to(np.arange(size), rows.shape))
+                agreeing = np.zeros((len(chunk), size, size), np.uint8)
+                for sample in np.ascontiguousarray(np.moveaxis(signatures[rows], 2, 0)):
+                    agreeing += sample[:, :, None] == sample[:, None]
+                label = _lowest_reachable(agreeing >= least, np.broadcast_to(np.arange(size), rows.shape))
                 found.append(np.stack([keys[rows], np.take_along_axis(keys[rows], label, 1)], 2).reshape(-1, 2))
         edges = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         return pd.DataFrame(edges[edges[:, 0] != edges[:, 1]], columns=["a", "b"])

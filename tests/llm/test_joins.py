@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from autolake.llm.embeddings import vector_links
 from autolake.llm.hashing import shingle_set
-from autolake.llm.near_duplicates import near_duplicate_classes
+from autolake.llm.near_duplicates import _SAMPLES, _buckets, near_duplicate_classes
 from autolake.llm.repeated_text import without_repeats
 from autolake.llm.toxicity import fit_toxicity, toxicity_scores
 
@@ -44,6 +45,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_sets_that_no_split_parts_all_meet(spark):
+    size = 2500
+    sets = spark.range(size).selectExpr("id as set_key", "array(1L, 2L) as tokens").withColumn("signature", F.lit(bytearray(_SAMPLES)))
+    met = np.zeros((size, size), bool)
+    for _, part in _buckets(sets).toPandas().groupby(["path", "part"]):
+        met[np.ix_(part["set_key"], part["set_key"])] = True
+    assert met.all()
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 12))
