@@ -68,7 +68,7 @@ class _Block:
         for item, shift in sorted(lines):
             own = self.words[item]
             first, last = max(0, -shift), min(len(own), len(words) - shift)
-            run = _best_run(own[first:last] == words[first + shift : last + shift])
+            run = _longest_run(own[first:last] == words[first + shift : last + shift])
             if run and run[2] >= min(MIN_WORDS, MIN_SHARE * len(own)):
                 found.append({"item_id": self.items[item], "first_word": first + shift + run[0], "last_word": first + shift + run[1], "agreeing": run[2]})
         return found
@@ -78,16 +78,15 @@ def _offsets(mask: str) -> tuple[int, ...]:
     return tuple(i for i, mark in enumerate(mask) if mark == "1")
 
 
-def _best_run(agree: np.ndarray) -> tuple[int, int, int] | None:
-    """The stretch where agreeing words most outweigh the allowed share of others: first, last, agreeing."""
-    gain = np.where(agree, 1 - MIN_SHARE, -MIN_SHARE)
-    total = np.concatenate([[0.0], np.cumsum(gain)])
-    rise = total - np.minimum.accumulate(total)
-    end = int(np.argmax(rise))
-    if rise[end] <= 1e-9:
-        return None
-    start = int(np.argmin(total[: end + 1]))
-    return start, end - 1, int(agree[start:end].sum())
+def _longest_run(agree: np.ndarray) -> tuple[int, int, int] | None:
+    """The longest stretch with the least share of agreeing words, without others at its ends: first, last, agreeing."""
+    total = np.concatenate([[0.0], np.cumsum(np.where(agree, 1 - MIN_SHARE, -MIN_SHARE))])
+    # A stretch has the share if the total does not fall over it; ``highest`` is what the total still reaches from each place on.
+    highest = np.maximum.accumulate(total[::-1])
+    ends = len(agree) - np.searchsorted(highest, total - 1e-9)
+    start = int(np.argmax(ends - np.arange(len(total))))
+    places = start + np.flatnonzero(agree[start : ends[start]])
+    return (int(places[0]), int(places[-1]), len(places)) if len(places) else None
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[_Block]:

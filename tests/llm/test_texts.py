@@ -80,6 +80,15 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert docs.select(F.size(contamination.benchmark_overlaps("text", bench.limit(0)))).distinct().first()[0] == 0
 
 
+def test_short_benchmark_passages_with_a_word_replaced_anywhere(spark):
+    item = [f"word{i}" for i in range(15)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    texts = [" ".join(["before", *item[:i], "other", *item[i + 1 :], "after"]) for i in range(15)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = docs.select(contamination.benchmark_overlaps("text", bench).alias("o")).collect()
+    assert [[o.agreeing for o in r.o] for r in rows] == [[14]] * 15
+
+
 def test_license_notices_reflowed_and_edited(spark):
     mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200)
     edited = mit.replace("free of charge", "without charge").replace("\n", "\n * ")
