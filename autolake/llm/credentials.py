@@ -37,6 +37,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|((?:\\u[0-9A-Fa-f]{4})+)|((?:\\x[0-9A-Fa-f]{2})+)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 _BINARY = (
     (b"\x1f\x8b", gzip.decompress), (b"BZh", bz2.decompress), (b"\xfd7zXZ", lzma.decompress),
     (b"\x78\x01", zlib.decompress), (b"\x78\x5e", zlib.decompress), (b"\x78\x9c", zlib.decompress), (b"\x78\xda", zlib.decompress),
@@ -124,34 +125,75 @@ def _readable(data: bytes) -> str | None:
     return text if text and all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _unpacked(layer: _Layer) -> Iterator[_Layer]:
-    """A layer for each base64 run that holds text, or compressed text."""
-    for match in _BASE64.finditer(layer.text):
-        run = match[0].rstrip("=")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        low, high = match.span()
+def _expanded(data: bytes) -> bytes | None:
+    """The data without its outer compression, if it has one."""
+    for magic, expand in _BINARY:
+        if data.startswith(magic):
+            try:
+                return expand(data)
+            except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+                return None
+    return None
+
+
+def _decoded(run: str) -> tuple[str, bool] | None:
+    """The text in a base64 run, and whether it was compressed, once or several times."""
+    run = run.rstrip("=")
+    if len(run) % 4 == 1:
+        return None
+    try:
+        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
+    except binascii.Error:
+        return None
+    seen: set[bytes] = set()  # some data expand to themselves
+    while data is not None and data not in seen:
         text = _readable(data)
         if text is not None:
-            def locate(a: int, b: int, text=text, low=low, high=high) -> tuple[int, int]:
-                first, last = len(text[:a].encode()), len(text[:b].encode())
-                return layer.locate(low + first * 4 // 3, min(high, low - (-last * 4 // 3)))
+            return text, bool(seen)
+        seen.add(data)
+        data = _expanded(data)
+    return None
 
-            yield _Layer(text, locate)
+
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The base64 run at a place and the lines that continue it: all as long as the first, only the last may be shorter."""
+    lines, width = [(start, end)], end - start
+    while text[end - 1] != "=" and lines[-1][1] - lines[-1][0] == width and (more := _NEXT_LINE.match(text, end)):
+        if len(more[1]) > width:
+            break
+        lines.append(more.span(1))
+        end = more.end()
+    return lines
+
+
+def _unpacked(layer: _Layer) -> Iterator[_Layer]:
+    """A layer for each base64 run, also over several lines, that holds text or compressed text."""
+    text, done, single = layer.text, 0, 0
+    for match in _BASE64.finditer(text):
+        if match.start() < done:
             continue
-        for magic, expand in _BINARY:
-            if data.startswith(magic):
-                try:
-                    text = _readable(expand(data))
-                except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+        lines, found = [match.span()], _decoded(match[0])
+        # A line with compressed text is complete. Other lines may be parts of a longer run, whose last line may be a word that follows it.
+        if not (found and found[1]) and match.start() >= single:
+            whole = _lines(text, *match.span())
+            single = whole[-1][1]
+            for count in sorted({len(whole), len(whole) - 1} - {0, 1}, reverse=True):
+                if joined := _decoded("".join(text[a:b] for a, b in whole[:count])):
+                    lines, found = whole[:count], joined
                     break
-                if text is not None:
-                    yield _Layer(text, lambda a, b, low=low, high=high: layer.locate(low, high))
-                break
+        if not found:
+            continue
+        done = lines[-1][1]
+
+        def locate(a: int, b: int, inner=found[0], packed=found[1], lines=lines) -> tuple[int, int]:
+            if packed:
+                return layer.locate(lines[0][0], lines[-1][1])
+            width = lines[0][1] - lines[0][0]
+            first, last = len(inner[:a].encode()) * 4 // 3, -(-len(inner[:b].encode()) * 4 // 3) - 1
+            low, high = (lines[at // width][0] + at % width for at in (first, last))
+            return layer.locate(low, high + 1)
+
+        yield _Layer(found[0], locate)
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import urllib.parse
+import zlib
 
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +56,22 @@ def test_secrets_in_wrapped_layers():
     assert credentials.find_secrets(None) == credentials.find_secrets("") == ([], [])
 
 
+def test_secrets_in_base64_over_several_lines_and_in_repeated_compression():
+    secret = 'api_key = "abcDEF123456"'  # made up for the test
+    noise = " ".join(str(n * n) for n in range(200))
+    for width in (64, 76):
+        for end in ("\n", "\r\n", "\n  "):
+            for data in (f"{noise[:30]} {secret} {noise}".encode(), gzip.compress(f"{noise} {secret}".encode())):
+                run = base64.b64encode(data).decode()
+                text = "see: " + end.join(run[i : i + width] for i in range(0, len(run), width)) + "\nThe end"
+                _, found = credentials.find_secrets(text)
+                assert [kind for kind, _, _ in found] == ["assign"]
+                part = "".join(text[found[0][1] : found[0][2]].split())
+                assert part in run and (data[:2] == b"\x1f\x8b" or len(part) < 40)
+    twice = base64.b64encode(zlib.compress(gzip.compress(gzip.compress(secret.encode())))).decode()
+    assert credentials.find_secrets(f"see {twice} there") == ([], [("assign", 4, 4 + len(twice))])
+
+
 def test_redaction_merges_overlapping_secrets(spark):
     rows = spark.createDataFrame(
         [("é token=" + "0a" * 15 + " end",), ("nothing",), (None,), ("",)], "text string"
