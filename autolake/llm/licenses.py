@@ -9,9 +9,10 @@ its coverage, so reflowed, trimmed or lightly edited notices are still found.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from functools import cached_property
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,26 +121,54 @@ class _Template:
 
     def notices(self, lowered: str) -> list[dict]:
         """Where the template occurs, with its coverage and its place in characters."""
-        found, done = [], 0
-        reach = 2 * len(self.words)
-        for cue in self.cue.finditer(lowered):
-            if cue.start() < done:
+        found: list[dict] = []
+        starts, ends = [0], [0]  # of the notices found so far, in order
+        cues = list(self.cue.finditer(lowered))
+        places: dict[str, list[int]] = {}
+        for cue in cues:
+            places.setdefault(cue[0], []).append(cue.start())
+        single = {word for word in self.cues if self.words.count(word) == 1}
+        for cue in sorted(cues, key=lambda c: (c[0] not in single, c.start())):
+            at = bisect_right(starts, cue.start())
+            low, high = ends[at - 1], starts[at] if at < len(starts) else len(lowered)
+            if cue.start() < low:
                 continue
-            before = [m.span() for m in _WORD.finditer(lowered, max(done, cue.start() - 12 * reach), cue.start())][-reach:]
-            after = []
-            for word in _WORD.finditer(lowered, cue.start()):
-                after.append(word.span())
-                if len(after) > reach:
-                    break
-            spans = before + after
-            pairs = align([lowered[a:b] for a, b in spans], self.words)
-            # Stray common words far from the notice align too; the densest run of pairs is the notice.
-            run = _densest(pairs)
-            if len(run) >= MIN_COVERAGE * len(self.words):
-                start, done = spans[run[0][0]][0], spans[run[-1][0]][1]
-                found.append({"license": self.name, "coverage": len(run) / len(self.words), "start": start, "end": done})
+            run = None
+            if cue[0] in single and len(places[cue[0]]) > 1:
+                # Each copy of a notice holds this word once, so between its neighbours lies one whole copy.
+                same = places[cue[0]]
+                i = bisect_left(same, cue.start())
+                before = max(low, same[i - 1] + len(cue[0])) if i else low
+                after = min(high, same[i + 1]) if i + 1 < len(same) else high
+                run = self._run(lowered, cue, before, after, self.words.index(cue[0]))
+            run = run or self._run(lowered, cue, low, high)
+            if run:
+                start, end, words = run
+                at = bisect_right(starts, start)
+                starts.insert(at, start)
+                ends.insert(at, end)
+                found.append({"license": self.name, "coverage": words / len(self.words), "start": start, "end": end})
         return found
 
+    def _run(self, lowered: str, cue: re.Match, low: int, high: int, place: int | None = None) -> tuple[int, int, int] | None:
+        """The notice around a cue: start, end and aligned words. With ``place``, the cue stands for that word of the template."""
+        reach = 2 * len(self.words)
+        before = [m.span() for m in _WORD.finditer(lowered, max(low, cue.start() - 12 * reach), cue.start())][-reach:]
+        after = [m.span() for m in islice(_WORD.finditer(lowered, cue.start(), high), reach + 1)]
+        spans = before + after
+        words = [lowered[a:b] for a, b in spans]
+        if place is None:
+            pairs = align(words, self.words)
+        else:
+            middle = len(before)
+            pairs = align(words[:middle], self.words[:place])
+            pairs += [(i + middle, j + place) for i, j in align(words[middle:], self.words[place:])]
+        # Stray common words far from the notice align too; the densest run of pairs is the notice.
+        run = _densest(pairs)
+        if len(run) < MIN_COVERAGE * len(self.words):
+            return None
+        return spans[run[0][0]][0], spans[run[-1][0]][1], len(run)
+
 
 def _densest(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The run of aligned words that gains most when each word between them costs as much as coverage allows."""

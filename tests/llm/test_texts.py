@@ -116,6 +116,16 @@ def test_license_notices_reflowed_and_edited(spark):
     assert texts[0][rows[0][0].start : rows[0][0].end] == "Released under the MIT License" and rows[1][0].coverage > 0.9
 
 
+def test_repeated_license_notices_are_all_found(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200)
+    short = "Released under the MIT License."
+    texts = [f"Some words.\n{short}\n{short}\nMore words.", f"{short} {short}", "\n\n".join(f"Part {i}\n{mit}" for i in range(4))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = [r.n for r in docs.select(licenses.license_notices("text").alias("n")).collect()]
+    assert [[n.license for n in r] for r in rows] == [["MIT"] * 2, ["MIT"] * 2, ["MIT"] * 4]
+    assert all(n.coverage == 1 for r in rows for n in r)
+
+
 def test_patience_alignment_keeps_order():
     a, b = "x a b c y d e".split(), "a b q c d z e".split()
     assert [a[i] for i, _ in licenses.align(a, b)] == ["a", "b", "c", "d", "e"]
