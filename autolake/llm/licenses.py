@@ -23,10 +23,31 @@ from autolake.sources.tables import read_table
 #: Least share of a template's words that must align, and of the words between the first and last of them.
 MIN_COVERAGE = 0.8
 
-#: Common notices and short licenses, by SPDX identifier; several wordings may share one.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+_BSD_ADVERTISING = """All *advertising materials mentioning features or use of this software must display the following
+*acknowledgement: This product includes software developed by the organization."""
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to *endorse or *promote
+products derived from this software without specific prior written permission."""
+
+_GNU = (
+    ("GPL-2.0", "", "*2"), ("GPL-3.0", "", "*3"), ("LGPL-2.0", "*Library", "*2"), ("LGPL-2.0", "*Lesser", "*2"),
+    ("LGPL-2.1", "*Lesser", "*2.*1"), ("LGPL-3.0", "*Lesser", "*3"), ("AGPL-3.0", "*Affero", "*3"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "*Attribution"), ("BY-SA", "*Attribution-*ShareAlike"), ("BY-NC", "*Attribution-*NonCommercial"),
+    ("BY-ND", "*Attribution-*NoDerivatives"), ("BY-NC-SA", "*Attribution-*NonCommercial-*ShareAlike"),
+    ("BY-NC-ND", "*Attribution-*NonCommercial-*NoDerivatives"),
+)
+
+#: Common notices and short licenses, by SPDX identifier; several wordings may share one. Words after an asterisk tell
+#: close wordings apart: without them a notice is another license's.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the *MIT License."),
+    ("MIT", "Licensed under the *MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -35,23 +56,42 @@ The above copyright notice and this permission notice shall be included in all c
 the Software."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    ("0BSD", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted."""),
+    ("Apache-2.0", "Licensed under the *Apache License, Version *2.0."),
+    ("Apache-2.0", """Licensed under the *Apache License, Version *2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met: Redistributions of source code must retain the above copyright
-notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
-above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
-materials provided with the distribution."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD} {_BSD_ADVERTISING} {_BSD_NAMES}"),
+    *((name, f"""you can redistribute it and/or modify it under the terms of the *GNU {kind} General Public License as published
+by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""")
+      for name, kind, version in _GNU),
+    *((name, f"""you can redistribute it and/or modify it under the terms of the *GNU {kind} General Public License version
+{version} as published by the Free Software Foundation.""") for name, kind, version in _GNU),
+    *((name, f"This work is licensed under the *GNU {kind} General Public License, version {version}.") for name, kind, version in _GNU),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the *Mozilla Public License, v. *2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("EPL-1.0", """made available under the terms of the *Eclipse Public License *v1.0 which accompanies this distribution, and is
+available at http://www.eclipse.org/legal/epl-v10.html"""),
+    ("EPL-2.0", """made available under the terms of the *Eclipse Public License *2.0 which is available at
+http://www.eclipse.org/legal/epl-2.0"""),
+    ("BSL-1.0", "Distributed under the *Boost Software License, Version 1.0."),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions: The origin of this software must not be
+misrepresented; you must not claim that you wrote the original software."""),
+    ("Unlicense", """This is free and *unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""),
+    ("CC0-1.0", "This work is licensed under *CC0 1.0 Universal."),
+    ("CC0-1.0", """To the extent possible under law, the author has *waived all copyright and related or neighboring rights to
+this work."""),
+    ("CC0-1.0", """To the extent possible under law, the author(s) have *dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide."""),
+    *((f"CC-{code}-{version}.0", f"This work is licensed under a Creative *Commons {name} *{version}.0 {scope} License.")
+      for code, name in _CREATIVE_COMMONS for version, scope in ((4, "International"), (3, "Unported"))),
+    *((f"CC-{code}-{version}.0", f"Licensed under *CC *{code.replace('-', '-*')} *{version}.0.")
+      for code, _ in _CREATIVE_COMMONS for version in (4, 3)),
 )
 
 _WORD = re.compile(r"\w+")
@@ -102,6 +142,8 @@ class _Template:
     def __init__(self, name: str, text: str) -> None:
         self.name = name
         self.words = _WORD.findall(text.lower())
+        marked = re.finditer(r"(\*?)\b\w+", text)
+        self.needed = {place for place, word in enumerate(marked) if word[1]}
 
     @cached_property
     def cues(self) -> list[str]:
@@ -115,6 +157,15 @@ class _Template:
                 break
         return cues
 
+    @cached_property
+    def telling(self) -> set[str]:
+        """Words that show whether the template may occur."""
+        return {*self.cues, *(self.words[place] for place in self.needed)}
+
+    def may_occur(self, present: set[str]) -> bool:
+        """Whether a text with these of the telling words may hold the template."""
+        return not present.isdisjoint(self.cues) and all(self.words[place] in present for place in self.needed)
+
     @cached_property
     def cue(self) -> re.Pattern:
         return re.compile(r"\b(?:" + "|".join(self.cues) + r")\b")
@@ -165,7 +216,7 @@ class _Template:
             pairs += [(i + middle, j + place) for i, j in align(words[middle:], self.words[place:])]
         # Stray common words far from the notice align too; the densest run of pairs is the notice.
         run = _densest(pairs)
-        if len(run) < MIN_COVERAGE * len(self.words):
+        if len(run) < MIN_COVERAGE * len(self.words) or not self.needed <= {j for _, j in run}:
             return None
         return spans[run[0][0]][0], spans[run[-1][0]][1], len(run)
 
@@ -189,9 +240,9 @@ def find_notices(text: str | None, templates: list[_Template]) -> list[dict]:
     lowered = (text or "").lower()
     if len(lowered) != len(text or ""):  # a few letters grow when lower-cased; keep places right
         lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    present = {cue for cue in {c for t in templates for c in t.cues} if cue in lowered}
+    present = {word for word in {w for t in templates for w in t.telling} if word in lowered}
     found = [
-        n | {"words": round(n["coverage"] * len(t.words))} for t in templates if not present.isdisjoint(t.cues) for n in t.notices(lowered)
+        n | {"words": round(n["coverage"] * len(t.words))} for t in templates if t.may_occur(present) for n in t.notices(lowered)
     ]
     kept: list[dict] = []
     for notice in sorted(found, key=lambda n: (-n["words"], -n["coverage"], n["start"], n["license"])):

@@ -126,6 +126,30 @@ def test_repeated_license_notices_are_all_found(spark):
     assert all(n.coverage == 1 for r in rows for n in r)
 
 
+def test_close_licenses_are_told_apart(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+        "Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = next(text for name, text in licenses.TEMPLATES if name == "BSD-2-Clause")
+    names = (
+        "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission."
+    )
+    texts = {
+        gnu.format("General Public License", "2"): ["GPL-2.0"], gnu.format("General Public License", "3"): ["GPL-3.0"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1"], gnu.format("Lesser General Public License", "3"): ["LGPL-3.0"],
+        gnu.format("Affero General Public License", "3"): ["AGPL-3.0"], bsd: ["BSD-2-Clause"], f"{bsd}\n{names}": ["BSD-3-Clause"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Released under the BSD License.": [],
+    }
+    for name, wording in licenses.TEMPLATES:
+        texts.setdefault(wording.replace("*", ""), [name])
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = docs.select("text", licenses.license_notices("text").alias("n")).collect()
+    assert {r.text: [n.license for n in r.n] for r in rows} == texts
+
+
 def test_patience_alignment_keeps_order():
     a, b = "x a b c y d e".split(), "a b q c d z e".split()
     assert [a[i] for i, _ in licenses.align(a, b)] == ["a", "b", "c", "d", "e"]
