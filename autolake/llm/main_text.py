@@ -35,6 +35,8 @@ BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SILENT = frozenset("script style head title template noscript svg math iframe object canvas audio video".split())
+#: Elements that may stand in a page's head; any other one ends it.
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Blocks that end when another of the same group starts.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS_ITEMS = frozenset("ul ol menu dl table tbody thead tfoot select".split())
@@ -72,15 +74,17 @@ class PageReader(HTMLParser):
         self.nodes = [Node("body", -1, 0, frozenset())]
         self.open = [0]
         self.links = self.order = 0
-        self.silent: list[str] = []
+        self.silent: list[str] = []  # the open silent element and what is open in it
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed."""
         return j
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._ends_silence(tag):
+            self.silent = []
         if self.silent:
-            if tag == self.silent[-1]:
+            if tag not in _VOID:
                 self.silent.append(tag)
             return
         if tag in _SILENT:
@@ -92,8 +96,15 @@ class PageReader(HTMLParser):
         elif tag in BLOCKS and tag != "body":
             self._start_block(tag, attrs)
 
+    def _ends_silence(self, tag: str) -> bool:
+        """Whether the start of an element ends the silent one that is open, though its end tag is missing."""
+        if self.silent == ["head"]:
+            return tag not in _IN_HEAD
+        drawing = self.silent[:1] in (["svg"], ["math"]) and not {"foreignobject", "desc", "title", "annotation-xml"} & set(self.silent)
+        return drawing and tag in BLOCKS
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _SILENT:
+        if tag not in _SILENT and (not self.silent or self._ends_silence(tag)):
             self.handle_starttag(tag, attrs)
 
     def _start_block(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,10 +129,14 @@ class PageReader(HTMLParser):
         self.open.append(len(self.nodes) - 1)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.silent:
+            del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
+            return
+        if self.silent and tag in BLOCKS and any(self.nodes[i].tag == tag for i in self.open[1:]):
+            self.silent = []  # the block around the silent element ends
         if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-        elif tag == "a":
+            return
+        if tag == "a":
             self.links = 0
         elif tag in BLOCKS:
             self.order += 1
@@ -131,6 +146,8 @@ class PageReader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             node = self.nodes[self.open[-1]]
             node.text.append((self.order, data))

@@ -167,6 +167,22 @@ def test_main_text_of_pages(spark):
     assert main_text.extract([page, None, "", "<p>"], trees) == ["A & B\nOne two three.\nFour.", "", "", ""]
 
 
+def test_silent_elements_without_end_tag_hide_only_themselves():
+    pages = {
+        "<html><head><title>T</title><meta x><body><p>Text</p>": "Text",
+        "<head><script>a</script><noscript><img src=x></noscript><p>Text</p>": "Text",
+        "<head><title>T</title>Text": "Text",
+        "<head><title>T</title></head><div><svg><path></div><p>Text</p>": "Text",
+        "<svg><g><p>Text</p>": "Text",
+        "<div><object><div>no</div><p>no</div><p>Text</p>": "Text",
+        "<section><noscript><p>no</p></section>Text": "Text",
+        "<div><noscript><div>no</div>no</noscript>Text</div>": "Text",
+        "<svg><foreignObject><p>no</p></foreignObject></svg>Text": "Text",
+    }
+    for page, text in pages.items():
+        assert "".join(t for node in main_text.read_page(page) for _, t in node.text) == text, page
+
+
 def test_rejected_nodes_have_no_kept_descendants():
     nodes = main_text.read_page("<div><p>a</p><div><p>b</p></div></div><p>c</p>")
     kept = main_text.decode(nodes, [0.9, 0.1, 0.2, 0.1, 0.6, 0.9])
