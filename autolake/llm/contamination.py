@@ -32,16 +32,16 @@ _FILTER_BITS = 20
 
 @dataclass(frozen=True)
 class _Block:
-    """Benchmark items with their seeds in order of hash."""
+    """Distinct benchmark texts, each with the ids of its items, and their seeds in order of hash."""
 
-    items: list[int | None]
+    items: list[list[int | None]]
     words: list[np.ndarray]
     seeds: list[np.ndarray]
     places: list[np.ndarray]
     present: np.ndarray
 
     @classmethod
-    def of(cls, items: list[int | None], words: list[np.ndarray]) -> "_Block":
+    def of(cls, items: list[list[int | None]], words: list[np.ndarray]) -> "_Block":
         present = np.zeros(1 << _FILTER_BITS, bool)
         seeds, places = [], []
         for mask in MASKS:
@@ -70,7 +70,8 @@ class _Block:
             first, last = max(0, -shift), min(len(own), len(words) - shift)
             run = _longest_run(own[first:last] == words[first + shift : last + shift])
             if run and run[2] >= min(MIN_WORDS, MIN_SHARE * len(own)):
-                found.append({"item_id": self.items[item], "first_word": first + shift + run[0], "last_word": first + shift + run[1], "agreeing": run[2]})
+                place = {"first_word": first + shift + run[0], "last_word": first + shift + run[1], "agreeing": run[2]}
+                found += [{"item_id": name, **place} for name in self.items[item]]
         return found
 
 
@@ -90,22 +91,25 @@ def _longest_run(agree: np.ndarray) -> tuple[int, int, int] | None:
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[_Block]:
-    """The benchmark in blocks of bounded size; items without words are left out, equal items appear once."""
-    items, words, size, seen = [], [], 0, set()
+    """The benchmark in blocks of bounded size; items without words are left out, equal ones in a block share their words."""
+    names: dict[bytes, dict[int | None, None]] = {}
+    words, size = [], 0
     for item, text in benchmark.toLocalIterator():
         own = word_hashes(text)
-        key = own.tobytes()
-        if not len(own) or key in seen:
+        if not len(own):
             continue
-        seen.add(key)
-        items.append(item)
-        words.append(own)
-        size += len(own)
+        key = own.tobytes()
+        if key not in names:
+            names[key] = {}
+            words.append(own)
+            size += len(own)
+        names[key][item] = None
+        size += 1
         if size >= BLOCK_WORDS:
-            yield _Block.of(items, words)
-            items, words, size, seen = [], [], 0, set()
-    if items:
-        yield _Block.of(items, words)
+            yield _Block.of([list(ids) for ids in names.values()], words)
+            names, words, size = {}, [], 0
+    if words:
+        yield _Block.of([list(ids) for ids in names.values()], words)
 
 
 _OVERLAPS = "array<struct<item_id:bigint,first_word:int,last_word:int,agreeing:int>>"
@@ -129,7 +133,7 @@ def benchmark_overlaps(text: Column | str, benchmark: DataFrame, item_id: str =
     found = []
     for block in _blocks(benchmark.select(F.col(item_id).cast("long"), item_text)):
         found.append(_overlaps_with(spark.sparkContext.broadcast(block))(text))
-    return F.concat(*found) if found else F.array().cast(_OVERLAPS)
+    return F.array_distinct(F.concat(*found)) if found else F.array().cast(_OVERLAPS)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_benchmark_passages_with_replaced_words(spark):
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = docs.select("doc_id", contamination.benchmark_overlaps("text", bench).alias("o")).orderBy("doc_id").collect()
-    assert [[o.item_id for o in r.o] for r in rows] == [[0], [1], [], [], [], []]
+    assert [[o.item_id for o in r.o] for r in rows] == [[0, 8], [1], [], [], [], []]
     assert (rows[0].o[0].first_word, rows[0].o[0].last_word, rows[0].o[0].agreeing) == (500, 529, 28)
     assert docs.select(F.size(contamination.benchmark_overlaps("text", bench.limit(0)))).distinct().first()[0] == 0
 
@@ -106,6 +106,15 @@ def test_short_benchmark_passages_with_a_word_replaced_anywhere(spark):
     assert [[o.agreeing for o in r.o] for r in rows] == [[14]] * 15
 
 
+def test_equal_benchmark_items_are_all_reported(spark, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(20))
+    bench = spark.createDataFrame([(1, text), (2, text.upper()), (3, text), (3, text)], "item_id int, text string")
+    for size in (1_000_000, 10):
+        monkeypatch.setattr(contamination, "BLOCK_WORDS", size)
+        found = spark.createDataFrame([(text,)], "text string").select(contamination.benchmark_overlaps("text", bench).alias("o")).first().o
+        assert sorted(o.item_id for o in found) == [1, 2, 3]
+
+
 def test_license_notices_reflowed_and_edited(spark):
     mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200)
     edited = mit.replace("free of charge", "without charge").replace("\n", "\n * ")
