@@ -23,6 +23,8 @@ from autolake.sources.tables import read_table
 
 #: Documents of each language that are learned from, at most (about: they are drawn by a hash of their text).
 MAX_LEARNED = 5_000
+#: Languages that are told apart, at most: the most frequent ones.
+MAX_LANGUAGES = 1_000
 #: Known words, and known runs of letters, at most: the most frequent ones. Together they bound the model.
 MAX_WORDS = 200_000
 MAX_RUNS = 100_000
@@ -122,9 +124,9 @@ def fit_languages(docs: DataFrame, max_learned: int = MAX_LEARNED) -> LanguageMo
     """
     known = docs.where(F.col("lang").isNotNull() & (F.coalesce(F.col("text"), F.lit("")) != ""))
     known = known.select("lang", "text", F.xxhash64("text").alias("key"))
-    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("n"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
     chance = F.pmod("key", F.lit(1_000_000)) / 1e6
-    drawn = known.join(sizes, "lang").where(chance < F.lit(max_learned) / F.col("n"))
+    drawn = known.join(F.broadcast(sizes), "lang").where(chance < F.lit(max_learned) / F.col("n"))
     texts = saved(drawn.groupBy("lang", "key").agg(F.first("text").alias("text")), "languages")
     counts = saved(_counted(texts), "words")
     languages = [row.lang for row in counts.select("lang").distinct().orderBy("lang").collect()]
