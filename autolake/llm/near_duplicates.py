@@ -5,6 +5,10 @@ the same path share all its tokens. A bucket of documents that is still large is
 further sampled token, small ones and those that stay large are compared by brute force. Similar documents part ways at each
 step with a small chance only, and enough independent runs bring the recall to its target.
 
+Before that, a few short runs compare every document with one representative of its bucket. That already
+connects most copies, however many there are, and buckets whose documents are all connected need no
+further look.
+
 Runs find which documents belong together. Within each such group the exact shingle sets are then
 compared, so every reported link has the similarity asked for and none inside a group is lost.
 """
@@ -31,6 +35,8 @@ RECALL = 0.999
 #: Buckets of more than ``SMALL`` documents are split on, until their paths have ``MAX_DEPTH`` tokens.
 SMALL = 256
 MAX_DEPTH = 6
+#: Runs in which documents are compared with the representative of their bucket only.
+FIRST_RUNS = 4
 #: Larger buckets and groups are compared in blocks of so many documents, each block with every other.
 BLOCK = 1024
 
@@ -69,13 +75,44 @@ def _sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
     return saved(docs.select("doc_id", "row_key", sketch("text").alias("sketch")).select("doc_id", "row_key", "sketch.*"), "sketches")
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """Buckets (``path``, ``set_key``, ``part``) to compare by brute force; any two sets of a path share a part."""
-    members = saved(sets.select("set_key", F.posexplode("tokens").alias("run", "token")).select("set_key", F.xxhash64("run", "token").alias("path")), "paths")
+def _least_agreeing(similarity: float) -> float:
+    """Sampled tokens that sets of the least similarity have in common, all but surely."""
+    return (similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / _SAMPLES)) * _SAMPLES
+
+
+def _near_representatives(sets: DataFrame, similarity: float) -> DataFrame:
+    """Edges between sets and the first set of their bucket, for the buckets of a few runs."""
+    least = _least_agreeing(similarity)
+
+    @F.pandas_udf("boolean")
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        sides = [np.frombuffer(b"".join(side), np.uint8).reshape(-1, _SAMPLES) for side in (left, right)]
+        return pd.Series((sides[0] == sides[1]).sum(axis=1) >= least)
+
+    tokens = F.slice("tokens", 1, FIRST_RUNS)
+    members = sets.select("set_key", "signature", F.posexplode(tokens).alias("run", "token")).withColumn("path", F.xxhash64("run", "token"))
+    first = members.groupBy("path").agg(F.count("*").alias("n"), F.min(F.struct("set_key", "signature")).alias("first")).where("n > 1")
+    pairs = members.join(first, "path").where("set_key <> first.set_key")
+    return pairs.where(alike("signature", "first.signature")).select(F.col("set_key").alias("a"), F.col("first.set_key").alias("b")).distinct()
+
+
+def _buckets(sets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Buckets (``path``, ``set_key``, ``part``) to compare by brute force; any two sets of a path share a part.
+
+    Buckets whose sets all have the same root in ``roots`` (``set_key``, ``root``) are left out, as those are connected
+    already. A set without a root there is its own.
+    """
+    tokens = sets.select("set_key", "tokens")
+    tokens = tokens.join(roots, "set_key", "left") if roots else tokens.withColumn("root", F.lit(None).cast("long"))
+    tokens = tokens.select("set_key", F.coalesce("root", "set_key").alias("root"), F.posexplode("tokens").alias("run", "token"))
+    members = saved(tokens.select("set_key", "root", F.xxhash64("run", "token").alias("path")), "paths")
     ready = []
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("content")).where("n > 1")
-        sizes = saved(sizes, "sizes")
+        sizes = members.groupBy("path").agg(
+            F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("content"),
+            F.min("root").alias("low"), F.max("root").alias("high"),
+        )
+        sizes = saved(sizes.where("low <> high").drop("low", "high"), "sizes")
         small = F.col("n") <= SMALL if depth < MAX_DEPTH else F.lit(True)
         # The same documents often meet again in other runs. Comparing them once is enough, but each run splits them its own way.
         compared = sizes.where(small).groupBy("content", "n").agg(F.min("path").alias("path")).select("path", "n")
@@ -86,7 +123,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
         token = F.expr("substring(signature, place, 1)")
         members = saved(
             members.join(sizes.where(~small).select("path"), "path").join(sets.select("set_key", "signature"), "set_key").withColumn("place", place)
-            .select("set_key", F.xxhash64("path", "place", token).alias("path")),
+            .select("set_key", "root", F.xxhash64("path", "place", token).alias("path")),
             "paths",
         )
     buckets = reduce(DataFrame.unionByName, ready)
@@ -100,8 +137,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
 
 def _alike(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Edges that connect the sets of each bucket whose signatures are close to the similarity asked for."""
-    margin = 3.5 * math.sqrt(similarity * (1 - similarity) / _SAMPLES)
-    least = (similarity - margin) * _SAMPLES
+    least = _least_agreeing(similarity)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["path", "part"], kind="stable")
@@ -222,7 +258,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = SHINGLE_WORDS, similari
         ),
         "sets",
     )
-    groups = connected_components(_alike(_buckets(sets), sets, similarity))
+    near = saved(_near_representatives(sets, similarity), "near")
+    known = connected_components(near).withColumnRenamed("node", "set_key")
+    groups = connected_components(near.union(_alike(_buckets(sets, known), sets, similarity)))
     groups = groups.union(groups.select("root", "root").distinct())
     members = groups.join(groups.groupBy("root").agg(F.count("*").alias("n")), "root").withColumnRenamed("node", "set_key")
     members = members.join(sets.select("set_key", "copies", "first_doc.row_key"), "set_key")

@@ -54,6 +54,29 @@ def test_sets_that_no_split_parts_all_meet(spark):
     assert met.all()
 
 
+def test_buckets_of_connected_sets_are_left_out(spark):
+    sets = spark.range(6).selectExpr("id as set_key", "array(if(id < 3, 1L, 2L)) as tokens").withColumn("signature", F.lit(bytearray(_SAMPLES)))
+    roots = spark.range(4).selectExpr("id as set_key", "0L as root")
+    assert {row.set_key for row in _buckets(sets, roots).collect()} == {3, 4, 5}
+
+
+def test_large_group_of_near_copies_equals_brute_force(spark):
+    """More near copies than a bucket holds, each with links to some of the others only. The words are made up for the test."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10_000)}" for _ in range(200)]
+    texts = []
+    for _ in range(600):
+        copy = list(base)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(10_000)}"
+        texts.append(" ".join(copy))
+    sets = [set(shingle_set(t, 5).tolist()) for t in texts]
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    count, low = Counter(i for pair in links for i in pair), _components(len(texts), links)
+    rows = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (low[i], count[i]) for i in range(len(texts))}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 12))
