@@ -32,7 +32,7 @@ _END = "</w>"
 #: Marks the end of a word in the match automaton; no byte is written as this character.
 _STOP = "\0"
 #: Encoded words that a task remembers, and their greatest length; the next text after that starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 REMEMBERED_LENGTH = 64
 
 
