@@ -21,10 +21,8 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,29 +70,13 @@ def forest_pipeline(vocab, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEA
     return Pipeline(stages=[*indexers(vocab, categorical), tree_inputs(numeric, categorical), forest, label_decoder(vocab)])
 
 
-def tree_pipeline(vocab, min_info_gain: float = 0.005, seed: int = 123) -> Pipeline:
-    """One tree: depth 5, at least 10 training rows per leaf (so a split needs 20), and a
-    minimum impurity gain standing for the complexity parameter."""
+def tree_pipeline(vocab, min_info_gain: float = 0.0, seed: int = 123) -> Pipeline:
+    """One tree: depth 5 and at least 10 training rows per leaf, so a split needs 20."""
     tree = DecisionTreeClassifier(labelCol=LABEL_INDEX, featuresCol=FEATURES, maxDepth=5, minInstancesPerNode=10,
                                   minInfoGain=min_info_gain, seed=seed, maxBins=bins(vocab))
     return Pipeline(stages=[*indexers(vocab), tree_inputs(NUMERIC_FEATURES, CATEGORICAL_FEATURES), tree, label_decoder(vocab)])
 
 
-def tree_cross_validation(train: DataFrame, vocab, gains=(0.0, 0.001, 0.005, 0.01, 0.02, 0.05), folds: int = 10,
-                          seed: int = 123) -> DataFrame:
-    """Ten-fold cross-validated error of the tree for each complexity setting (minimum gain)."""
-    pipeline = tree_pipeline(vocab, seed=seed)
-    tree = pipeline.getStages()[-2]
-    grid = ParamGridBuilder().addGrid(tree.minInfoGain, list(gains)).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=LABEL_INDEX, predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        seed=seed, parallelism=4)
-    model = cv.fit(train)
-    std = model.stdMetrics or [None] * len(gains)
-    rows = [(float(g), 1.0 - float(m), float(s) if s is not None else None) for g, m, s in zip(gains, model.avgMetrics, std)]
-    return train.sparkSession.createDataFrame(rows, "complexity double, cv_error double, cv_error_sd double")
-
-
 class BoostedOneVsRest:
     """One binary boosted-tree model per category (MLlib boosting is binary only). Each model gives
     its category a probability; they are normalised to sum to one, and the most likely wins."""

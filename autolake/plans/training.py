@@ -32,7 +32,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolake.models import classifiers, evaluation, features, segments
+from autolake.models import classifiers, evaluation, features, pruning, segments
 from autolake.operators.relational import repeat_rows, sequential_ids
 from autolake.plans import clients as client_plan
 from autolake.plans import lake as lake_plan
@@ -402,22 +402,44 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(fs_path))
 
 
-def tree_model(data: CategoryData) -> PipelineModel:
+def pruned_tree(data: CategoryData) -> tuple[pruning.PrunedTree, pruning.CountedTree]:
     if "tree" not in data.fitted:
-        data.fitted["tree"] = classifiers.tree_pipeline(data.vocab, seed=SEED).fit(data.train)
+        data.fitted["tree"] = pruning.fit_pruned_tree(data.train, data.vocab, seed=SEED)
     return data.fitted["tree"]
 
 
 def run_decision_tree_classifier(spark, tables_dir):
-    """Test predictions of a shallow classification tree on the six client features."""
+    """Test predictions of a pruned classification tree on the six client features."""
     data = category_data(spark, tables_dir)
-    return saved_predictions(data, "tree", lambda: predictions(tree_model(data), data.test))
+    return saved_predictions(data, "tree", lambda: pruned_tree(data)[0].predict(data.test).select(
+        "doc_id", "vehicle_category", "predicted"))
 
 
 def run_tree_cross_validation(spark, tables_dir):
-    """Ten-fold cross-validated error of the tree for several complexity settings."""
+    """Share of held-out rows that the pruned tree gets wrong in ten-fold cross-validation, by complexity.
+
+    All rows of a client share a fold. ``cv_error_sd`` is the deviation of the error between folds.
+    """
+    data = category_data(spark, tables_dir)
+    complexities = ("0", "0.001", "0.005", "0.01", "0.02", "0.05")
+    wrong, sizes = pruning.cross_validated_errors(data.train, data.vocab, map(Fraction, complexities), seed=SEED)
+    shares = (wrong[sizes > 0] / sizes[sizes > 0, None]).T
+    rows = [(float(c), float(w.sum() / max(1, sizes.sum())), float(s.std(ddof=1)) if len(s) > 1 else None) for c, w, s in zip(complexities, wrong.T, shares)]
+    return spark.createDataFrame(rows, "complexity double, cv_error double, cv_error_sd double")
+
+
+def run_prune_category_tree(spark, tables_dir):
+    """Errors of every tree between the pruned one and the root, to choose how large the tree should be.
+
+    The pruned tree is saved with the other models, next to its accuracy on the test rows.
+    """
     data = category_data(spark, tables_dir)
-    return classifiers.tree_cross_validation(data.train, data.vocab, seed=SEED)
+    pruned, tree = pruned_tree(data)
+    path = posixpath.join(data.folder, "pruned_tree")
+    pruned.save(spark, path)
+    report = evaluation.accuracy_and_majority(run_decision_tree_classifier(spark, tables_dir))
+    report.write.mode("overwrite").parquet(posixpath.join(path, "report"))
+    return pruning.pruning_path(data.train, data.vocab, tree, seed=SEED)
 
 
 def boosted_model(data: CategoryData) -> classifiers.BoostedOneVsRest:
