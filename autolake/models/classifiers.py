@@ -9,14 +9,11 @@ which approximate a Gaussian kernel so a linear SVM can be trained on Spark at s
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LinearSVC,
     OneVsRest,
     RandomForestClassifier,
@@ -77,47 +74,6 @@ def tree_pipeline(vocab, min_info_gain: float = 0.0, seed: int = 123) -> Pipelin
     return Pipeline(stages=[*indexers(vocab), tree_inputs(NUMERIC_FEATURES, CATEGORICAL_FEATURES), tree, label_decoder(vocab)])
 
 
-class BoostedOneVsRest:
-    """One binary boosted-tree model per category (MLlib boosting is binary only). Each model gives
-    its category a probability; they are normalised to sum to one, and the most likely wins."""
-
-    def __init__(self, vocab, numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, rounds: int = 100,
-                 depth: int = 3, seed: int = 123):
-        self.vocab, self.numeric, self.categorical = vocab, tuple(numeric), tuple(categorical)
-        self.rounds, self.depth, self.seed = rounds, depth, seed
-        self.models: list[PipelineModel] = []
-
-    def _pipeline(self, k: int) -> Pipeline:
-        gbt = GBTClassifier(labelCol=f"__is_{k}", featuresCol=FEATURES, maxIter=self.rounds, maxDepth=self.depth,
-                            seed=self.seed, maxBins=bins(self.vocab), predictionCol=f"__pred_{k}")
-        gbt.setProbabilityCol(f"__p_{k}").setRawPredictionCol(f"__raw_{k}")
-        return Pipeline(stages=[tree_inputs(self.numeric, self.categorical), gbt])
-
-    def fit(self, train: DataFrame) -> "BoostedOneVsRest":
-        base = PipelineModel(stages=indexers(self.vocab, self.categorical)).transform(train)
-        labels = self.vocab[LABEL]
-        base = base.withColumns({f"__is_{k}": (F.col(LABEL_INDEX) == k).cast("double") for k in range(len(labels))})
-        with ThreadPoolExecutor(max_workers=len(labels)) as pool:
-            self.models = list(pool.map(lambda k: self._pipeline(k).fit(base), range(len(labels))))
-        return self
-
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Adds ``p_<category index>`` columns (normalised) and ``predicted``."""
-        labels = self.vocab[LABEL]
-        out = PipelineModel(stages=indexers(self.vocab, self.categorical)[:-1]).transform(rows)
-        for k, model in enumerate(self.models):
-            out = model.transform(out).withColumn(f"__pk_{k}", vector_to_array(F.col(f"__p_{k}"))[1]) \
-                .drop(FEATURES, f"__p_{k}", f"__raw_{k}", f"__pred_{k}")
-        total = sum((F.col(f"__pk_{k}") for k in range(len(labels))), F.lit(0.0))
-        out = out.withColumns({f"p_{k}": F.col(f"__pk_{k}") / total for k in range(len(labels))})
-        best = F.greatest(*[F.col(f"p_{k}") for k in range(len(labels))])
-        choice = None
-        for k, name in enumerate(labels):
-            cond = F.col(f"p_{k}") == best
-            choice = F.when(cond, F.lit(name)) if choice is None else choice.when(cond, F.lit(name))
-        return out.withColumn("predicted", choice).drop(*[f"__pk_{k}" for k in range(len(labels))])
-
-
 def fourier_features(dim_in: int, dim_out: int = 200, gamma: float = 0.5, seed: int = 123):
     """Random frequencies and phases of random Fourier features for exp(-gamma * |x - y|^2)."""
     rng = np.random.default_rng(seed)

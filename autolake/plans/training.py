@@ -21,7 +21,6 @@ executor recomputes from saved files, not from the joins upstream.
 from __future__ import annotations
 
 import hashlib
-import os
 import posixpath
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -33,11 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolake.models import classifiers, evaluation, features, pruning, segments
+from autolake.models.boosting import SoftmaxBoosting
 from autolake.operators.relational import repeat_rows, sequential_ids
 from autolake.plans import clients as client_plan
 from autolake.plans import lake as lake_plan
-from autolake.session import cut_lineage, lake_path, new_run, publish, published
-from autolake.sources.tables import tables_version
+from autolake.session import cut_lineage, lake_path, new_run, publish, published, spread
+from autolake.sources.tables import read_table, tables_version
 
 SEED = 123
 TRAIN_SHARE = 0.7
@@ -48,10 +48,14 @@ MODEL_VERSION = "v2"
 MAX_FITTING_ROWS = 100_000
 
 
-def models_name(spark: SparkSession, tables_dir: str) -> str:
-    """Name under which the models of the current tables and model definitions are published."""
+def models_name(spark: SparkSession, tables_dir: str, client_files: tuple[str, ...] | None = None) -> str:
+    """Name under which the models of the current tables and model definitions are published.
+
+    With ``client_files``, of the client documents from these files alone.
+    """
     state = tables_version(spark, tables_dir, ("client_docs", "registrations"))
-    tag = hashlib.sha1(f"{tables_dir.rstrip('/')} {state}".encode()).hexdigest()[:12]
+    files = f" {sorted(client_files)}" if client_files else ""
+    tag = hashlib.sha1(f"{tables_dir.rstrip('/')} {state}{files}".encode()).hexdigest()[:12]
     return posixpath.join("models", MODEL_VERSION, tag)
 
 
@@ -62,10 +66,13 @@ def latest_name(tables_dir: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a model is saved at ``path``."""
     try:
-        spark.read.text(posixpath.join(path, "metadata")).limit(1).count()
+        spark.read.text(posixpath.join(path, "metadata"))
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -117,6 +124,7 @@ class CategoryData:
     split: DataFrame
     vocab: dict
     vocab_df: DataFrame
+    client_files: tuple[str, ...] | None = None
     fitted: dict = field(default_factory=dict)
 
     @property
@@ -131,15 +139,19 @@ class CategoryData:
 _CACHE: dict = {}
 
 
-def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
-    """Build (or reuse within this session) the segmentation, labels and split for ``tables_dir``."""
-    name = models_name(spark, tables_dir)
+def category_data(spark: SparkSession, tables_dir: str, client_files: tuple[str, ...] | None = None) -> CategoryData:
+    """Build (or reuse within this session) the segmentation, labels and split for ``tables_dir``.
+
+    With ``client_files``, only client documents that came in these files are used.
+    """
+    name = models_name(spark, tables_dir, client_files)
     key = (id(spark), name, lake_path(spark))
     if key in _CACHE:
         return _CACHE[key]
     folder = published(spark, name) or posixpath.join(new_run(spark), "models")
-    clean = client_plan.clean_clients_from_tables(spark, tables_dir)
-    view = lake_plan.owner_view_from_tables(spark, tables_dir)
+    docs = read_table(spark, tables_dir, "client_docs")
+    clean = client_plan.clean(docs.where(F.col("source_file").isin(*client_files)) if client_files else docs)
+    view = lake_plan.owner_view(read_table(spark, tables_dir, "registrations"), clean)
     z_rows, _, z_cols = segmentation_inputs(view)
     vectors = cut_lineage(segments.assemble(z_rows, z_cols), spread_rows=True)
     kmeans_path = posixpath.join(folder, "segments_kmeans")
@@ -160,7 +172,7 @@ def category_data(spark: SparkSession, tables_dir: str) -> CategoryData:
     vocab_df = features.vocabulary(clean)
     vocab = features.vocabulary_lists(vocab_df)
     data = CategoryData(spark, tables_dir, name, folder, clean, view, z_rows, z_cols, kmeans, clustered, profile,
-                        view_categories, labelled, split, vocab, vocab_df)
+                        view_categories, labelled, split, vocab, vocab_df, client_files)
     _CACHE[key] = data
     return data
 
@@ -220,7 +232,8 @@ def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERI
         if name == FOREST:
             write_training_report(data)
             publish(data.spark, data.name, data.folder)
-            publish(data.spark, latest_name(data.tables_dir), data.folder)
+            if data.client_files is None:
+                publish(data.spark, latest_name(data.tables_dir), data.folder)
     return model
 
 
@@ -237,13 +250,13 @@ def saved_predictions(data: CategoryData, key: str, compute) -> DataFrame:
 
 
 def forest_test_rows(data: CategoryData) -> DataFrame:
-    """Test rows with their plate and the forest's prediction."""
+    """Test rows with their plate, features and the forest's prediction."""
     return saved_predictions(data, FOREST, lambda: forest_model(data).transform(data.test).select(
-        "doc_id", "immatriculation", "vehicle_category", "predicted"))
+        "doc_id", "immatriculation", *features.CLIENT_FEATURES, "vehicle_category", "predicted"))
 
 
 def forest_test_predictions(data: CategoryData) -> DataFrame:
-    return forest_test_rows(data).drop("immatriculation")
+    return forest_test_rows(data).select("doc_id", "vehicle_category", "predicted")
 
 
 _LOADED: dict = {}
@@ -364,6 +377,30 @@ def run_train_category_model(spark, tables_dir):
     return forest_test_predictions(data)
 
 
+#: The client file that a first model is trained on, before others arrive.
+FIRST_CLIENT_FILES = ("clients_batch_a.csv",)
+
+
+def run_model_refresh(spark, tables_dir):
+    """Old and new forest on test clients of files that the old one never saw.
+
+    The old forest knows the clients of ``FIRST_CLIENT_FILES`` alone and is applied from its saved files. The new one is
+    fitted on all clients and stays the current model; the accuracy of both is written next to it.
+    """
+    old = category_data(spark, tables_dir, FIRST_CLIENT_FILES)
+    forest_model(old)
+    data = category_data(spark, tables_dir)
+    later = read_table(spark, tables_dir, "client_docs").where(~F.col("source_file").isin(*FIRST_CLIENT_FILES)).select("doc_id")
+    rows = forest_test_rows(data).join(later, "doc_id", "left_semi").withColumnRenamed("predicted", "new_predicted")
+    saved_model = PipelineModel.load(posixpath.join(old.folder, FOREST, "pipeline"))
+    compared = saved_predictions(data, "refresh", lambda: saved_model.transform(spread(rows)).select(
+        "doc_id", "vehicle_category", F.col("predicted").alias("old_predicted"), "new_predicted"))
+    hits = [F.avg((F.col(f"{which}_predicted") == F.col("vehicle_category")).cast("int")).alias(f"{which}_accuracy") for which in ("old", "new")]
+    compared.agg(*hits).write.mode("overwrite").parquet(posixpath.join(data.folder, "refresh_report"))
+    publish(spark, latest_name(tables_dir), data.folder)
+    return compared
+
+
 def run_forest_feature_importance(spark, tables_dir):
     """Importance of each client feature in the category forest (sums to one)."""
     data = category_data(spark, tables_dir)
@@ -392,14 +429,9 @@ def run_forest_tree_nodes(spark, tables_dir):
 
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Child folder names of ``path`` (model stage folders)."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return sorted(os.listdir(local))
-    jvm = spark.sparkContext._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(fs_path))
+    """Names of the model stages saved under ``path``."""
+    files = spark.read.text(posixpath.join(path, "*", "metadata")).select("_metadata.file_path").distinct().collect()
+    return sorted({row.file_path.split("/")[-3] for row in files})
 
 
 def pruned_tree(data: CategoryData) -> tuple[pruning.PrunedTree, pruning.CountedTree]:
@@ -442,11 +474,9 @@ def run_prune_category_tree(spark, tables_dir):
     return pruning.pruning_path(data.train, data.vocab, tree, seed=SEED)
 
 
-def boosted_model(data: CategoryData) -> classifiers.BoostedOneVsRest:
+def boosted_model(data: CategoryData) -> SoftmaxBoosting:
     if "boosted" not in data.fitted:
-        data.fitted["boosted"] = classifiers.BoostedOneVsRest(
-            data.vocab, features.NUMERIC_FEATURES, FIVE_FEATURES_CATEGORICAL, seed=SEED
-        ).fit(data.train)
+        data.fitted["boosted"] = SoftmaxBoosting(data.vocab, features.NUMERIC_FEATURES, FIVE_FEATURES_CATEGORICAL).fit(data.train)
     return data.fitted["boosted"]
 
 
@@ -460,12 +490,10 @@ def run_boosted_tree_classifier(spark, tables_dir):
 def run_class_probabilities(spark, tables_dir):
     """Boosted-model probability of every category for each test client, and whether it passes one half."""
     data = category_data(spark, tables_dir)
-    model = boosted_model(data)
-    labels = data.vocab[classifiers.LABEL]
-    test = data.test.dropDuplicates(["doc_id"])
-    probs = model.probabilities(test)
-    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("category"), F.col(f"p_{k}").alias("p")) for k, name in enumerate(labels)]))
-    return probs.select("doc_id", rows.alias("r")).select("doc_id", "r.category", "r.p", (F.col("r.p") > 0.5).alias("above_half"))
+    scored = boosted_model(data).probabilities(data.test.dropDuplicates(["doc_id"]))
+    names = F.array(*map(F.lit, data.vocab[classifiers.LABEL]))
+    pairs = F.explode(F.arrays_zip(names.alias("category"), F.col("probabilities").alias("p")))
+    return scored.select("doc_id", pairs.alias("r")).select("doc_id", "r.category", "r.p", (F.col("r.p") > 0.5).alias("above_half"))
 
 
 def svm_model(data: CategoryData) -> classifiers.KernelSvm:
