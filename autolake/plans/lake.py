@@ -26,7 +26,7 @@ from autolake.operators.relational import prefix_columns
 from autolake.plans import clients as client_plan
 from autolake.plans import emissions as emission_plan
 from autolake.plans import prospects as prospect_plan
-from autolake.session import new_run, published
+from autolake.session import new_run, publish, published
 from autolake.sources.catalog import external_text_table, parquet_table, view_replace
 from autolake.sources.tables import read_table
 
@@ -128,6 +128,7 @@ def run_build_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- raw zone and the daily refresh ----------------------------------------------------------
 
+RAW = "raw"
 RAW_DATASETS = (("catalogue", "catalogue"), ("co2", "co2_raw"), ("registrations", "registrations"))
 
 
@@ -142,19 +143,26 @@ class LoadFailed(RuntimeError):
 def raw_zone_load(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str) -> DataFrame:
     """Copy each dataset unchanged into its own raw-zone folder, replacing earlier copies.
 
-    Stops at the first failed copy (copies already made stay). Returns (dataset, row_count), the
-    counts read from the landed copies.
+    Each copy becomes the current one once it is complete (see ``raw_copy``). Stops at the first failed
+    copy (copies already made stay). Returns (dataset, row_count), the counts read from the landed copies.
     """
     landed: list[str] = []
     for name, df in sources.items():
         try:
             df.write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/{name}")
+            publish(spark, f"{RAW}/{name}", f"{raw_root.rstrip('/')}/{name}")
         except Exception as exc:  # report which copy failed, keep the ones made
             raise LoadFailed(name, landed, exc) from exc
         landed.append(name)
     return landed_counts(spark, {name: f"{raw_root.rstrip('/')}/{name}" for name in landed}, "dataset")
 
 
+def raw_copy(spark: SparkSession, name: str) -> DataFrame | None:
+    """The copy of a dataset that landed last; None before the first."""
+    path = published(spark, f"{RAW}/{name}")
+    return None if path is None else spark.read.parquet(path)
+
+
 def landed_counts(spark: SparkSession, tables: dict[str, str | DataFrame], name_col: str) -> DataFrame:
     """Row count of each landed table, counted by Spark from the landed data."""
     parts = []

@@ -3,13 +3,15 @@ and auditing them against the result table's declared constraints."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autolake.operators.constraints import Rule, check_constraints
 from autolake.operators.relational import ordered_desc
+from autolake.session import published
 from autolake.sources.tables import read_table
+from autolake.streaming.sinks import read_batches
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -33,9 +35,28 @@ RESULT_RULES = [
     Rule("categorie_max_50", "max_length", "categorie", 50),
 ]
 
+#: Name of the current result table, and what its folder holds: the scored prospects, and the requests added since.
+CURRENT = "marketing_result"
+BATCH = "prospects"
+REQUESTS = "requests"
+
 TEXT_COLUMNS = ("sexe", "situationfamiliale", "categorie")
 
 
+def stored_results(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the result table in ``folder``; ``request_id`` is NULL for prospects."""
+    batch = spark.read.parquet(f"{folder}/{BATCH}").withColumn("request_id", F.lit(None).cast("bigint"))
+    requests = read_batches(spark, f"{folder}/{REQUESTS}/results")
+    rows = batch if requests is None else batch.unionByName(requests.drop("batch_id"))
+    return rows.select("id", "request_id", *RESULT_SCHEMA.fieldNames()[1:])
+
+
+def current_results(spark: SparkSession) -> DataFrame | None:
+    """The result table that the last prospect batch left, with the requests added since; None before the first."""
+    folder = published(spark, CURRENT)
+    return None if folder is None else stored_results(spark, folder)
+
+
 def history(results: DataFrame) -> DataFrame:
     """Every stored row exactly as stored, highest id first."""
     return ordered_desc(results.select(*RESULT_SCHEMA.fieldNames()), "id")

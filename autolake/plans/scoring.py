@@ -20,7 +20,7 @@ from autolake.operators.relational import sequential_ids
 from autolake.plans import prospects as prospect_plan
 from autolake.plans import results as result_plan
 from autolake.plans import training as training_plan
-from autolake.session import cut_lineage, new_run, spread
+from autolake.session import cut_lineage, new_run, publish, spread
 from autolake.sources.tables import read_table
 
 RESULT_COLUMNS = result_plan.RESULT_SCHEMA.fieldNames()
@@ -101,11 +101,16 @@ def run_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_prospects_into(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Score the loaded prospects into the result table in ``folder``, replacing its rows."""
+    """Score the loaded prospects into ``folder``, which then replaces the current result table.
+
+    Readers find the new rows through ``results.current_results``; what reads an earlier table goes on reading it.
+    """
     model, vocab = training_plan.scoring_model(spark, tables_dir)
     loaded = prospect_plan.parsed(read_table(spark, tables_dir, "prospects"))
     rows = score_prospect_rows(model, vocab, loaded)
-    return replace_results(spark, rows, posixpath.join(folder, "marketing_result"), posixpath.join(folder, "rejects"))
+    results = replace_results(spark, rows, posixpath.join(folder, result_plan.BATCH), posixpath.join(folder, "rejects"))
+    publish(spark, result_plan.CURRENT, folder)
+    return results
 
 
 def category_mix(scored: DataFrame) -> DataFrame:

@@ -203,19 +203,35 @@ def run_shared_result_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One result table, newest first: the prospect batch replaces it, scored requests extend it.
 
     Requests are appended beside the batch rows, which stay as written. The table's folder also holds
-    the stream's checkpoint, so calling ``append_scored_requests`` on it again adds only new requests.
+    the stream's checkpoint, so calling ``extend_current_results`` later adds only new requests.
     """
-    from pyspark.sql import functions as F
-
     from autolake.operators.relational import ordered_desc
-    from autolake.plans import scoring
+    from autolake.plans import results, scoring
     from autolake.session import new_run
 
     table = new_run(spark)
-    batch = scoring.score_prospects_into(spark, tables_dir, f"{table}/batch")
-    requests = append_scored_requests(spark, tables_dir, batch, f"{table}/requests")
-    rows = batch.withColumn("request_id", F.lit(None).cast("bigint")).unionByName(requests)
-    return ordered_desc(rows.select("id", "request_id", *[c for c in batch.columns if c != "id"]), "id")
+    scoring.score_prospects_into(spark, tables_dir, table)
+    extend_results(spark, tables_dir, table)
+    return ordered_desc(results.stored_results(spark, table), "id")
+
+
+def extend_results(spark: SparkSession, tables_dir: str, table: str) -> None:
+    """Append the scored requests that the result table in the folder ``table`` doesn't hold yet."""
+    from autolake.plans import results
+
+    batch = spark.read.parquet(f"{table}/{results.BATCH}")
+    append_scored_requests(spark, tables_dir, batch, f"{table}/{results.REQUESTS}")
+
+
+def extend_current_results(spark: SparkSession, tables_dir: str) -> None:
+    """As ``extend_results``, for the table that the last prospect batch left."""
+    from autolake.plans import results
+    from autolake.session import published
+
+    table = published(spark, results.CURRENT)
+    if table is None:
+        raise RuntimeError("no prospects are scored yet, so there is no result table to extend")
+    extend_results(spark, tables_dir, table)
 
 
 def category_drift(results: DataFrame, requests: DataFrame) -> DataFrame:

@@ -24,10 +24,15 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The rows of all batches (or of the batches before ``before``); None when nothing is written."""
+    """The rows of all batches (or of the batches before ``before``); None when nothing is written.
+
+    A batch without rows leaves an empty folder, which counts as nothing; any other failure is raised.
+    """
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch_id") < before)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from autolake.functions.requests import parse_fields
 from autolake.plans import lake, training
 from autolake.plans.scoring import category_mix
-from autolake.session import published
+from autolake.session import new_run, published
 from autolake.sources.tables import tables_version
 
 
@@ -20,6 +20,16 @@ def test_writing_jobs_run_side_by_side_and_leave_earlier_results(spark, sf_small
     assert sorted(one) == sorted(two) == sorted(first.collect())
 
 
+def test_later_runs_find_the_copy_that_landed_last(spark):
+    small, large = spark.range(3).toDF("n"), spark.range(5).toDF("n")
+    lake.raw_zone_load(spark, {"numbers": small}, new_run(spark))
+    earlier = lake.raw_copy(spark, "numbers")
+    lake.raw_zone_load(spark, {"numbers": large}, new_run(spark))
+    assert lake.raw_copy(spark, "numbers").count() == 5
+    assert earlier.count() == 3
+    assert lake.raw_copy(spark, "letters") is None
+
+
 def test_tables_version_follows_the_files(spark, sf_small):
     folder = tempfile.mkdtemp(prefix="autolake-version-")
     shutil.copytree(f"{sf_small}/prospects.parquet", f"{folder}/prospects.parquet") if os.path.isdir(f"{sf_small}/prospects.parquet") else shutil.copy(

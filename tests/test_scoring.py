@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from autolake.plans import prospects, requests, scoring, training
+from autolake.plans import prospects, requests, results, scoring, training
 from autolake.streaming import requests as stream_jobs
 
 
@@ -85,3 +85,15 @@ def test_stream_scoring_restart_and_disjoint_rejects(spark, sf_small):
     for r in out.collect():
         feats = (r.age, r.sexe, r.taux, r.situationfamiliale, r.nbenfantsacharge, r.deuxiemevoiture)
         assert (r.categorie is None) == any(v is None for v in feats)
+
+
+def test_result_table_is_replaced_and_extended(spark, sf_small):
+    first = scoring.run_score_prospects(spark, sf_small)
+    table = stream_jobs.run_shared_result_table(spark, sf_small)
+    current = results.current_results(spark)
+    assert current.exceptAll(table).count() == 0 and current.count() == table.count() > first.count()
+    stream_jobs.extend_current_results(spark, sf_small)
+    assert results.current_results(spark).count() == current.count()
+    again = scoring.run_score_prospects(spark, sf_small)
+    assert results.current_results(spark).where("request_id is null").count() == results.current_results(spark).count() == again.count()
+    assert table.count() == current.count() and first.count() == again.count()
