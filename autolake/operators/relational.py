@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from autolake.session import compute_partitions
+
 
 def semi_join_on_key(left: DataFrame, left_key: Column, keys: DataFrame, key_col: str) -> DataFrame:
     """Keep the ``left`` rows whose ``left_key`` is among ``keys[key_col]``; each row once.
@@ -67,6 +69,7 @@ def sequential_ids(
     start: int = 1,
     bucket_expr: Column | None = None,
     bucket_width: int = 1 << 20,
+    copies: str | None = None,
 ) -> DataFrame:
     """Number rows consecutively from ``start`` in the order of ``order_cols``.
 
@@ -75,16 +78,19 @@ def sequential_ids(
     ``floor(first order column / bucket_width)``, which suits a numeric, unique key). Each bucket is numbered by a window partitioned on the bucket,
     and the offset of a bucket is the running total of the sizes of the buckets before it. The
     bucket-size table has one row per bucket, so the only single-task step sees only those counts.
-    ``order_cols`` should identify a row; ties are numbered in an arbitrary order.
+    ``order_cols`` should identify a row; ties are numbered in an arbitrary order. Where a row stands for
+    several, their number is in the column ``copies``, and the row gets the number of the last of them.
     """
+    weight = F.lit(1) if copies is None else F.col(copies)
     if bucket_expr is None:
         bucket_expr = F.floor(F.col(order_cols[0]) / F.lit(bucket_width))
     tagged = df.withColumn("__bucket", bucket_expr)
-    sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    sizes = tagged.groupBy("__bucket").agg(F.sum(weight).alias("__size"))
     running = Window.orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__bucket", F.coalesce(F.sum("__size").over(running), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = tagged.withColumn("__rn", F.row_number().over(within))
+    place = F.row_number().over(within) if copies is None else F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = tagged.withColumn("__rn", place)
     return (
         numbered.join(offsets, numbered["__bucket"].eqNullSafe(offsets["__bucket"]))
         .select(*[numbered[c] for c in df.columns], (F.col("__offset") + F.col("__rn") + (start - 1)).cast("bigint").alias(id_col))
@@ -101,16 +107,19 @@ def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
     return (df.orderBy(*order) if order else df).limit(n)
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16) -> DataFrame:
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = 1 << 16, spread_chunks: bool = False) -> DataFrame:
     """Each row ``count_col`` times (NULL or less than 1 counts as once); ``count_col`` is dropped.
 
     Expanded in two levels, chunks then copies within a chunk, so no generated array holds more
-    than ``chunk`` elements however large a count is.
+    than ``chunk`` elements however large a count is. With ``spread_chunks`` the chunks are dealt
+    over the cluster first, so that no task has to write all copies of a row.
     """
     n = F.greatest(F.coalesce(F.col(count_col), F.lit(1)), F.lit(1)).cast("bigint")
     chunks = df.withColumn("__n", n).withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__n") - 1) / chunk).cast("bigint")))
     )
+    if spread_chunks:
+        chunks = chunks.repartition(compute_partitions(df.sparkSession), F.xxhash64(*chunks.columns))
     in_chunk = F.least(F.lit(chunk).cast("bigint"), F.col("__n") - F.col("__chunk") * chunk)
     copies = chunks.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), in_chunk)))
     return copies.drop("__n", "__chunk", "__copy", count_col)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autolake.operators.relational import prefix_columns
+from autolake.operators.skew import split_join
 from autolake.plans import clients as client_plan
 from autolake.plans import emissions as emission_plan
 from autolake.plans import prospects as prospect_plan
@@ -55,12 +56,11 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def owner_view(registrations: DataFrame, clean_clients: DataFrame) -> DataFrame:
     """Every (registration row, client row) pair with equal plates; c clients x r registrations
-    on one plate give c*r rows. A shuffle join on the plate; adaptive execution splits a hot plate's
-    partition and broadcasts the client side when it is measured small enough."""
+    on one plate give c*r rows. The rows of plates with very many clients or registrations are dealt
+    over several tasks."""
     reg = prefix_columns(registrations.select(*REGISTRATION_SCHEMA.fieldNames()), "immatriculation_")
     cli = prefix_columns(clean_clients.select(*CLIENT_COLUMNS), "clients_")
-    joined = reg.join(cli, reg["immatriculation_immatriculation"] == cli["clients_immatriculation"], "inner")
-    return joined.select(*reg.columns, *cli.columns)
+    return split_join(reg, cli, "immatriculation_immatriculation", "clients_immatriculation")
 
 
 def owner_view_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

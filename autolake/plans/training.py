@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from autolake.models import classifiers, evaluation, features, pruning, segments
 from autolake.models.boosting import SoftmaxBoosting
 from autolake.operators.relational import repeat_rows, sequential_ids
+from autolake.operators.skew import split_join
 from autolake.plans import clients as client_plan
 from autolake.plans import lake as lake_plan
 from autolake.session import cut_lineage, lake_path, new_run, publish, published, spread
@@ -88,20 +89,25 @@ def segmentation_inputs(view: DataFrame):
 
 def split_rows(labelled: DataFrame, seed: int = SEED, share: float = TRAIN_SHARE) -> DataFrame:
     """Exact split of complete labelled rows: the first floor(share * n) rows in a seeded hash
-    order are ``train``. Numbering uses bucketed ids (no single-task global sort)."""
+    order are ``train``. Numbering uses bucketed ids (no single-task global sort).
+
+    Equal rows are counted first and numbered together. At the end each is repeated, in pieces that are dealt over the
+    cluster, so a client with very many rows fills no task."""
     complete = labelled.where(F.col("vehicle_category").isNotNull())
     for c in features.CLIENT_FEATURES:
         complete = complete.where(F.col(c).isNotNull())
     h = F.xxhash64(F.lit(seed), "doc_id", "immatriculation", "vehicle_category")
-    keyed = complete.withColumn("__h", h)
-    numbered = sequential_ids(keyed, ["__h", "doc_id", "vehicle_category"], "__rank",
-                              bucket_expr=F.shiftright(F.col("__h"), 44))
+    counted = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    numbered = sequential_ids(counted.withColumn("__h", h), ["__h", "doc_id", "vehicle_category"], "__last",
+                              bucket_expr=F.shiftright(F.col("__h"), 44), copies="__copies")
     n = complete.agg(F.count(F.lit(1)).alias("__n"))
     exact = Fraction(str(share))
     cut = F.expr(f"(__n * {exact.numerator}) div {exact.denominator}")
-    return numbered.crossJoin(F.broadcast(n)).withColumn(
-        "split", F.when(F.col("__rank") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    ).drop("__h", "__rank", "__n")
+    train = F.greatest(F.lit(0), F.least(F.col("__copies"), cut - F.col("__last") + F.col("__copies")))
+    parts = F.array(F.struct(F.lit("train").alias("split"), train.alias("copies")),
+                    F.struct(F.lit("test").alias("split"), (F.col("__copies") - train).alias("copies")))
+    dealt = numbered.crossJoin(F.broadcast(n)).withColumn("__part", F.explode(parts)).where("__part.copies > 0")
+    return repeat_rows(dealt.select(*complete.columns, "__part.*"), "copies", spread_chunks=True)
 
 
 @dataclass
@@ -182,11 +188,11 @@ def label_clients(clean: DataFrame, view_categories: DataFrame) -> DataFrame:
     a client without one appears once with NULL.
 
     The view side is first reduced to (plate, category, count), so a plate held by many view rows is
-    a few rows in the join (small enough for adaptive execution to broadcast); the pairs are then
-    regenerated by repeating each joined row ``count`` times where the client rows already are.
+    a few rows in the join; the pairs are then regenerated by repeating each joined row ``count`` times
+    where the client rows already are. The clients of a plate that very many share are dealt over several tasks.
     """
     counted = view_categories.groupBy("clients_immatriculation", "vehicle_category").agg(F.count(F.lit(1)).alias("__pairs"))
-    joined = clean.join(counted, clean["immatriculation"] == counted["clients_immatriculation"], "left").drop("clients_immatriculation")
+    joined = split_join(clean, counted, "immatriculation", "clients_immatriculation", "left").drop("clients_immatriculation")
     return repeat_rows(joined, "__pairs")
 
 
