@@ -113,6 +113,34 @@ def score_prospects_into(spark: SparkSession, tables_dir: str, folder: str) -> D
     return results
 
 
+def repaired(stored: DataFrame) -> DataFrame:
+    """Stored results without the padding of an earlier writer; its mark for missing text becomes NULL."""
+    trimmed = {c: F.nullif(F.trim(F.col(c)), F.lit("NA")) for c in result_plan.TEXT_COLUMNS}
+    return stored.withColumns(trimmed).select(*RESULT_COLUMNS)
+
+
+def run_rescore_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results with the category that the current model gives them, beside the stored one.
+
+    Rows whose second-car flag is not 0 or 1 are written to a rejects output; the number of results whose category
+    changed is written as well.
+    """
+    model, vocab = training_plan.scoring_model(spark, tables_dir)
+    stored = repaired(read_table(spark, tables_dir, "marketing_results"))
+    usable = F.coalesce(F.col("deuxiemevoiture").isin(0, 1), F.lit(False))
+    folder = new_run(spark)
+    stored.where(~usable).write.parquet(posixpath.join(folder, "rejects"))
+    flagged = stored.where(usable).withColumnRenamed("categorie", "old_categorie").withColumn("deuxiemevoiture", F.col("deuxiemevoiture") == 1)
+    scored = predict_category(model, vocab, as_model_input(conform(flagged)))
+    rescored = scored.withColumn("deuxiemevoiture", (F.col("deuxiemevoiture") == "true").cast("int"))
+    columns = [*RESULT_COLUMNS[:-1], "old_categorie", "categorie"]
+    rescored.select(*columns).write.parquet(posixpath.join(folder, "rescored"))
+    results = spark.read.parquet(posixpath.join(folder, "rescored"))
+    changed = F.count_if(~F.col("categorie").eqNullSafe(F.col("old_categorie"))).alias("changed")
+    results.agg(F.count(F.lit(1)).alias("results"), changed).write.parquet(posixpath.join(folder, "report"))
+    return results
+
+
 def category_mix(scored: DataFrame) -> DataFrame:
     """Predicted categories of scored rows, counted by family status and sex; NULL is a value of its own."""
     count = lambda condition, name: F.count_if(condition).alias(name)

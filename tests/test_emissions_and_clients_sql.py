@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from autolake.plans import clients, emissions
+from autolake.plans import clients, emissions, registrations
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -28,6 +28,8 @@ CASES = [
     (clients.run_unmatched_clients, clients.UNMATCHED_CLIENTS_SQL),
     (clients.run_plate_repair, clients.PLATE_REPAIR_SQL),
     (clients.run_plate_fanout, clients.PLATE_FANOUT_SQL),
+    (registrations.run_clean_registrations, registrations.CLEAN_REGISTRATIONS_SQL),
+    (registrations.run_fleet_emissions, registrations.FLEET_EMISSIONS_SQL),
 ]
 
 

@@ -97,3 +97,15 @@ def test_result_table_is_replaced_and_extended(spark, sf_small):
     again = scoring.run_score_prospects(spark, sf_small)
     assert results.current_results(spark).where("request_id is null").count() == results.current_results(spark).count() == again.count()
     assert table.count() == current.count() and first.count() == again.count()
+
+
+def test_stored_results_are_repaired_and_scored_again(spark, sf_small):
+    stored = spark.read.parquet(os.path.join(sf_small, "marketing_results.parquet"))
+    rows = scoring.run_rescore_results(spark, sf_small).collect()
+    assert len(rows) == stored.where("deuxiemevoiture in (0, 1)").count()
+    assert {row.old_categorie for row in rows} <= {None, "Familiale", "Citadine", "Berline de Luxe"}
+    by_features = {}
+    for row in rows:
+        client = row.age, row.sexe, row.taux, row.situationfamiliale, row.nbenfantsacharge, row.deuxiemevoiture
+        assert (row.categorie is None) == (None in client)
+        assert by_features.setdefault(client, row.categorie) == row.categorie
