@@ -342,16 +342,15 @@ FROM cc JOIN rr USING (immatriculation) WHERE clients > 1 OR registrations > 1
 CLIENTS_INT_COLUMNS = FIELDS
 
 
-def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, quarantine_path: str,
-                        clients_int_path: str) -> DataFrame:
+def write_clean_clients(spark: SparkSession, docs: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean table (with document ids) and the quarantine next to it, then replace the
-    seven-column table ``clients_int`` from the written copy. Returns the clean table."""
+    managed seven-column table ``clients_int`` from the written copy. Returns the clean table."""
     from autolake.sources.catalog import managed_table_load
 
     clean(docs).write.mode("overwrite").parquet(clean_path)
     quarantine(docs).write.mode("overwrite").parquet(quarantine_path)
     written = spark.read.parquet(clean_path)
-    managed_table_load(written.select(*CLIENTS_INT_COLUMNS), "clients_int", clients_int_path)
+    managed_table_load(written.select(*CLIENTS_INT_COLUMNS), "clients_int")
     return written
 
 
@@ -361,6 +360,4 @@ def run_clean_clients(spark: SparkSession, tables_dir: str, run: str | None = No
     from autolake.session import new_run
 
     run = run or new_run(spark)
-    return write_clean_clients(
-        spark, _docs(spark, tables_dir), f"{run}/clients_clean", f"{run}/clients_quarantine", f"{run}/clients_int",
-    )
+    return write_clean_clients(spark, _docs(spark, tables_dir), f"{run}/clients_clean", f"{run}/clients_quarantine")

@@ -28,10 +28,10 @@ from fractions import Fraction
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolake.models import classifiers, evaluation, features, pruning, segments
+from autolake.models import classifiers, evaluation, features, out_of_bag, pruning, segments
 from autolake.models.boosting import SoftmaxBoosting
 from autolake.operators.relational import repeat_rows, sequential_ids
 from autolake.operators.skew import split_join
@@ -208,13 +208,18 @@ def _segmentation_condition():
 FOREST = "category_forest"
 
 
-def fitting_rows(train: DataFrame, max_rows: int = MAX_FITTING_ROWS) -> DataFrame:
-    """All training rows, or about ``max_rows`` of a larger table, drawn by a hash of the client."""
+def is_fitting_row(train: DataFrame, max_rows: int = MAX_FITTING_ROWS) -> Column:
+    """True for all training rows, or for about ``max_rows`` of a larger table, drawn by a hash of the client."""
     share = max_rows / max(1, train.count())
     if share >= 1:
-        return train
+        return F.lit(True)
     steps = 2**40
-    return train.where(F.pmod(F.xxhash64(F.lit("fitting"), "doc_id"), F.lit(steps)) < F.lit(int(share * steps)))
+    return F.pmod(F.xxhash64(F.lit("fitting"), "doc_id"), F.lit(steps)) < F.lit(int(share * steps))
+
+
+def fitting_rows(train: DataFrame, max_rows: int = MAX_FITTING_ROWS) -> DataFrame:
+    """The training rows that forests are fitted on."""
+    return train.where(is_fitting_row(train, max_rows))
 
 
 def forest_model(data: CategoryData, name: str = FOREST, numeric=features.NUMERIC_FEATURES,
@@ -415,6 +420,20 @@ def run_forest_feature_importance(spark, tables_dir):
     return evaluation.importances(forest, names)
 
 
+def run_forest_out_of_bag(spark, tables_dir):
+    """Error of the category forest on training rows, each predicted by trees that never saw it.
+
+    The trees are those of the forest's definition, grown again in parts of which the unseen rows are known.
+    """
+    data = category_data(spark, tables_dir)
+    if "out_of_bag" not in data.fitted:
+        drawn = out_of_bag.with_draws(data.train, is_fitting_row(data.train), seed=SEED)
+        voted = out_of_bag.out_of_bag_predictions(drawn, data.vocab, seed=SEED)
+        predicted = drawn.join(voted, "row", "left").select("vehicle_category", "predicted")
+        data.fitted["out_of_bag"] = cut_lineage(out_of_bag.error_by_category(predicted))
+    return data.fitted["out_of_bag"]
+
+
 FIVE_FEATURES_CATEGORICAL = ("sexe", "situationfamiliale")
 
 

@@ -1,11 +1,13 @@
 """Table and view declarations in the session catalog.
 
-Tables are declared over folders in the lake, so declaring one moves no data. Every declaration
-drops and recreates, which makes a second run of a job leave the catalog as the first run did.
+Most tables are declared over folders in the lake, so declaring one moves no data; managed ones are
+written to the warehouse. Every declaration drops and recreates, which makes a second run of a job leave the catalog as the first run did.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,19 +56,18 @@ def table_replace(spark: SparkSession, name: str, schema: T.StructType, fmt: str
     spark.sql(f"CREATE TABLE {_ident(name)} ({_ddl(schema)}) USING {fmt}")
 
 
-def managed_table_load(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Replace a Parquet table with the rows of ``df`` (written in parallel, no staging).
+def managed_table_load(df: DataFrame, name: str) -> DataFrame:
+    """Replace a managed Parquet table with the rows of ``df`` (written in parallel, no staging).
 
-    With ``location`` the table lives in that lake folder, which a later session can replace
-    again; without it Spark places it in the warehouse.
+    Each load is a managed table of its own in the warehouse, and ``name`` shows the one that was completed last. So
+    loads may run side by side, a failed one changes nothing, and what reads an earlier one goes on reading it.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    version = f"{name}_{uuid.uuid4().hex}"
+    df.write.format("parquet").saveAsTable(version)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {_ident(name)}")
+    return view_replace(spark, name, f"SELECT * FROM {_ident(version)}")
 
 
 def view_replace(spark: SparkSession, name: str, query: str) -> DataFrame:

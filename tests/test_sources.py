@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autolake.sources import catalog, files
@@ -80,3 +81,11 @@ def test_view_replace_and_table_replace(spark):
     assert sorted(r.y for r in view.collect()) == [10, 20]
     catalog.table_replace(spark, "replace_test", T.StructType([T.StructField("x", T.IntegerType())]))
     assert spark.table("replace_test").count() == 0
+
+
+def test_managed_table_is_replaced_while_earlier_rows_stay_readable(spark):
+    catalog.table_replace(spark, "loaded_twice", spark.range(1).schema)
+    first = catalog.managed_table_load(spark.range(3), "loaded_twice")
+    catalog.managed_table_load(spark.range(5).withColumn("more", F.lit("x")), "loaded_twice")
+    assert first.count() == 3
+    assert spark.table("loaded_twice").columns == ["id", "more"] and spark.table("loaded_twice").count() == 5
