@@ -1,8 +1,10 @@
 """Column functions over texts: encoding, secrets, benchmark passages, licenses, page text and preferences."""
 
 import base64
+import bz2
 import gzip
 import json
+import lzma
 import os
 import random
 import urllib.parse
@@ -72,6 +74,35 @@ def test_secrets_in_base64_over_several_lines_and_in_repeated_compression():
     assert credentials.find_secrets(f"see {twice} there") == ([], [("assign", 4, 4 + len(twice))])
 
 
+def test_secrets_in_base64_after_a_path_or_prefix():
+    secret = 'api_key = "abcDEF123456"'  # made up for the test
+    noise = "".join(chr(97 + i * i % 26) for i in range(150))
+    for prefix in ("/v1/", "a/", "id_", "x-", "some/long-path/with_parts/"):
+        for data in (secret.encode(), gzip.compress(secret.encode())):
+            run = base64.b64encode(data).decode().rstrip("=")
+            _, found = credentials.find_secrets(f"see {prefix}{run} there")
+            start = 4 + len(prefix)
+            assert len(found) == 1 and start <= found[0][1] < found[0][2] <= start + len(run), prefix
+        for data in (f"{noise[:30]} {secret} {noise}".encode(), gzip.compress(f"{noise} {secret}".encode())):
+            for width in (64, 100):
+                run = base64.b64encode(data).decode()
+                text = f"see {prefix}" + "\n".join(run[i : i + width] for i in range(0, len(run), width)) + " there"
+                assert len(credentials.find_secrets(text)[1]) == 1, (prefix, width)
+
+
+def test_large_compressed_layers_are_scanned_in_pieces(monkeypatch):
+    secret = 'api_key = "abcDEF123456"'  # made up for the test
+    monkeypatch.setattr(credentials, "PIECE", 1000)
+    monkeypatch.setattr(credentials, "OVERLAP", 100)
+    for compress in (gzip.compress, zlib.compress, bz2.compress, lzma.compress, lambda data: gzip.compress(zlib.compress(data))):
+        for before in (0, 985, 995, 3990):
+            data = ("é" + "word " * 2000)[: before] + " " + secret + " word" * 3000
+            run = base64.b64encode(compress(data.encode())).decode()
+            assert credentials.find_secrets(f"see {run} there") == ([], [("assign", 4, 4 + len(run))])
+            cut = base64.b64encode(compress(data.encode())[:-12]).decode()
+            credentials.find_secrets(f"see {cut} there")
+
+
 def test_redaction_merges_overlapping_secrets(spark):
     rows = spark.createDataFrame(
         [("é token=" + "0a" * 15 + " end",), ("nothing",), (None,), ("",)], "text string"
