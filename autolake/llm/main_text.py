@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -52,6 +53,10 @@ AROUND = frozenset(
 WITHIN = frozenset("article articlebody body-text content copy entry main page post prose story text h1 h2 h3 p blockquote pre".split())
 
 _TOKEN = re.compile(r"[a-z]+")
+#: What a name says about the company of an element, not the element itself: a "post-with-sidebar" is a post.
+_COMPANY = re.compile(r"(?<![a-z])(?:with|without|has|no|hide|show)[-_]?(?:[A-Z][a-z]*|(?<=[-_])[a-z]+)")
+#: How the closing line of a page starts.
+_CLOSING = re.compile(r"\s*(?:©|\(c\)|copyright)", re.IGNORECASE)
 
 
 @dataclass
@@ -73,6 +78,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", -1, 0, frozenset())]
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()  # tags of the open blocks but the body
         self.links = self.order = 0
         self.silent: list[str] = []  # the open silent element and what is open in it
 
@@ -110,29 +116,36 @@ class PageReader(HTMLParser):
     def _start_block(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.links = 0
         self.order += 1
-        tags = [self.nodes[i].tag for i in self.open]
-        if tags[-1] == "p":
-            self.open.pop()
-        elif closed := _CLOSES.get(tag):
-            for level in range(len(tags) - 1, 0, -1):
-                if tags[level] in closed:
-                    del self.open[level:]
-                    break
-                if tags[level] in _HOLDS_ITEMS:
+        closed = _CLOSES.get(tag, ())
+        if self.nodes[self.open[-1]].tag == "p":
+            self._close(len(self.open) - 1)
+        elif any(self.open_tags[t] for t in closed):
+            for level in range(len(self.open) - 1, 0, -1):
+                above = self.nodes[self.open[level]].tag
+                if above in closed:
+                    self._close(level)
+                if above in closed or above in _HOLDS_ITEMS:
                     break
         if tag in _VOID:
             return
         parent = self.nodes[self.open[-1]]
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop", "aria-label"))
+        names = _COMPANY.sub("", names)
         self.nodes.append(Node(tag, self.open[-1], parent.depth + 1, frozenset(_TOKEN.findall(names.lower())) | {tag}, place=parent.children))
         parent.children += 1
         self.open.append(len(self.nodes) - 1)
+        self.open_tags[tag] += 1
+
+    def _close(self, level: int) -> None:
+        """End the open block at a level and those inside it."""
+        self.open_tags.subtract(self.nodes[i].tag for i in self.open[level:])
+        del self.open[level:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.silent:
             del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
             return
-        if self.silent and tag in BLOCKS and any(self.nodes[i].tag == tag for i in self.open[1:]):
+        if self.silent and tag in BLOCKS and self.open_tags[tag]:
             self.silent = []  # the block around the silent element ends
         if self.silent:
             return
@@ -140,10 +153,8 @@ class PageReader(HTMLParser):
             self.links = 0
         elif tag in BLOCKS:
             self.order += 1
-            for level in range(len(self.open) - 1, 0, -1):
-                if self.nodes[self.open[level]].tag == tag:
-                    del self.open[level:]
-                    break
+            if self.open_tags[tag]:
+                self._close(next(level for level in range(len(self.open) - 1, 0, -1) if self.nodes[self.open[level]].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if self.silent == ["head"] and data.strip():
@@ -163,14 +174,14 @@ def read_page(html: str | None) -> list[Node]:
 
 FEATURES = (
     "around", "within", "above_around", "above_within", "depth", "place", "siblings", "children", "length", "density",
-    "link_share", "stops", "parent_length_share", "text_before",
+    "link_share", "stops", "parent_length_share", "text_before", "closing",
 )
 
 
 def node_features(nodes: list[Node]) -> np.ndarray:
     """One row of ``FEATURES`` per node; parents come before their children in ``nodes``."""
     size = len(nodes)
-    length, linked, stops, below = (np.zeros(size) for _ in range(4))
+    length, linked, stops, below, closing = (np.zeros(size) for _ in range(5))
     for i in range(size - 1, -1, -1):
         node = nodes[i]
         text = "".join(t for _, t in node.text)
@@ -178,6 +189,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         linked[i] += node.linked
         stops[i] += text.count(".") + text.count(",")
         below[i] += 1
+        closing[i] = bool(_CLOSING.match(text))
         if node.parent >= 0:
             for total in (length, linked, stops, below):
                 total[node.parent] += total[i]
@@ -195,7 +207,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     return np.column_stack([
         around, within, above, [n.depth for n in nodes], [n.place for n in nodes], [nodes[max(n.parent, 0)].children for n in nodes],
         [n.children for n in nodes], np.log1p(length), length / below, linked / np.maximum(length, 1), stops / np.maximum(length, 1),
-        length / np.maximum(length[parent], 1), before / max(passed, 1),
+        length / np.maximum(length[parent], 1), before / max(passed, 1), closing,
     ]).astype(np.float64)
 
 
@@ -235,6 +247,9 @@ def _practice_page(rng: random.Random) -> tuple[str, set[str]]:
 
     def attributes(names: list[str]) -> str:
         name = rng.choice(names)
+        if rng.random() < 0.1:  # names that hold words of both kinds, as "content-sidebar-wrap" or "footer-text"
+            other = rng.choice(sorted(AROUND - BLOCKS if name in WITHIN else WITHIN - BLOCKS))
+            name = rng.choice([f"{name}-{other}", f"{other}-{name}"])
         return f' {rng.choice(["class", "class", "id"])}="{rng.choice(["", "site-", "page-"])}{name}{rng.choice(["", "", "-box", " wide"])}"'
 
     def noise() -> str:
@@ -263,8 +278,19 @@ def _practice_page(rng: random.Random) -> tuple[str, set[str]]:
             return f"<p>{words(1, 20, True)} <a href='#'>{words(1, 4, True)}</a></p>"
         if kind == 4:
             return f"<table><tr><td>{words(1, 5, True)}</td><td>{words(1, 5, True)}</td></tr></table>"
-        return f"<p>{words(1, rng.choice([3, 30, 150]), True)}</p>"
-
+        return f"<p>{'Copyright ' * (rng.random() < 0.02)}{words(1, rng.choice([3, 30, 150] * 10 + [6000]), True)}</p>"
+
+    if rng.random() < 0.2:  # nothing but plain elements: a menu and a closing line around the text
+        menu = "".join(f"<a href='#'>{words(1, 3, False)}</a> " for _ in range(rng.randint(2, 9)))
+        menu = rng.choice([f"<div>{menu}</div>", f"<ul>{menu.replace('<a', '<li><a').replace('</a> ', '</a></li>')}</ul>", f"<div><div>{menu}</div></div>"])
+        tag = rng.choice(["div", "p"])
+        text = "".join(f"<{tag}>{words(8, 80, True)}</{tag}>" for _ in range(rng.randint(2, 12)))
+        title = f"<{rng.choice(['h1', 'h2', 'div'])}>{words(2, 10, True)}</>"
+        title = title.replace("</>", f"</{title[1:title.index('>')]}>")
+        text = rng.choice([f"<div>{title}{text}</div>", f"<div><div>{title}{text}</div></div>", f"<div>{title}<div>{text}</div></div>"])
+        last = f"<div>{rng.choice(['© ', 'Copyright ', '(c) ', ''])}{words(2, 9, False)}</div>"
+        page = menu * (rng.random() < 0.9) + text + rng.choice([last, f"<div>{last}</div>", menu, ""])
+        return (f"<div>{page}</div>" if rng.random() < 0.5 else page), main
     blocks = [f"<h1>{words(1, 12, True)}</h1>"] * (rng.random() < 0.9) + [block() for _ in range(rng.randint(1, 14))]
     for _ in range(rng.choice([0, 0, 1, 2])):
         blocks.insert(rng.randint(1, len(blocks)), noise())
@@ -326,6 +352,6 @@ def main_text(html: Column | str, trees: TreeEnsemble) -> Column:
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Main text of every page and its length in characters."""
+    """Main text of every page and its length in characters; repeated rows are answered alike, null and empty pages with no text."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return pages.select("page_id", "url", main_text("html", fit_main_text(spark)).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

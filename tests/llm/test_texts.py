@@ -207,6 +207,27 @@ def test_main_text_of_pages(spark):
     assert main_text.extract([page, None, "", "<p>"], trees) == ["A & B\nOne two three.\nFour.", "", "", ""]
 
 
+def test_main_text_among_mixed_names_and_plain_elements(spark):
+    trees = main_text.fit_main_text(spark)
+    lines = [f"Sentence number {i} of the story, which goes on for a while, has commas, and ends here." for i in range(6)]
+    story = "<h1>Title</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    menu, closing = "<div><a href=/>Home</a> <a href=/n>News</a> <a href=/c>Contact us</a></div>", "<div>Copyright 2020 Some Company</div>"
+    pages = [
+        f"<div class='post-with-sidebar'>{story}</div><div class=sidebar><p>Other things</p></div>",
+        f"<body class='has-sidebar'><div class='content-sidebar-wrap'><main class=content>{story}</main><aside class=sidebar>Other</aside></div>",
+        f"{menu}<div>{story}</div>{closing}",
+        f"<div>{menu}<div>{story.replace('<p>', '<div>').replace('</p>', '</div>')}</div>{closing}</div>",
+        f"{menu}{story}{closing}",
+    ]
+    assert main_text.extract(pages, trees) == ["\n".join(["Title", *lines])] * len(pages)
+
+
+def test_deeply_nested_pages_are_read_in_linear_time():
+    depth = 100_000
+    nodes = main_text.read_page("<div>" * depth + "x" + "</div>" * depth + "<p>y")
+    assert len(nodes) == depth + 2 and nodes[-1].parent == 0 and nodes[-2].depth == depth
+
+
 def test_silent_elements_without_end_tag_hide_only_themselves():
     pages = {
         "<html><head><title>T</title><meta x><body><p>Text</p>": "Text",
