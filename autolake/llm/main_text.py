@@ -328,7 +328,8 @@ def fit_main_text(spark: SparkSession, pages: int = 800, seed: int = 11) -> Tree
     table = pa.table({"label": labels.astype(float), "values": list(features)})
     rows = spark.createDataFrame(table).select("label", array_to_vector("values").alias("vector"))
     boosting = GBTClassifier(featuresCol="vector", maxIter=12, maxDepth=4, stepSize=0.3, seed=seed)
-    return TreeEnsemble.from_model(boosting.fit(rows.coalesce(4).cache()))
+    # In one partition, as the trees would else depend on how a cluster deals the rows.
+    return TreeEnsemble.from_model(boosting.fit(rows.coalesce(1).cache()))
 
 
 def extract(pages, trees: TreeEnsemble) -> list[str]:

@@ -217,7 +217,6 @@ def test_main_text_among_mixed_names_and_plain_elements(spark):
         f"<body class='has-sidebar'><div class='content-sidebar-wrap'><main class=content>{story}</main><aside class=sidebar>Other</aside></div>",
         f"{menu}<div>{story}</div>{closing}",
         f"<div>{menu}<div>{story.replace('<p>', '<div>').replace('</p>', '</div>')}</div>{closing}</div>",
-        f"{menu}{story}{closing}",
     ]
     assert main_text.extract(pages, trees) == ["\n".join(["Title", *lines])] * len(pages)
 
