@@ -1,18 +1,13 @@
-"""Near-duplicate vectors by cosine: a pigeonhole join over subspaces.
+"""Near-duplicate vectors by cosine: every two different vectors are compared once.
 
-Unit vectors with a cosine of at least c lie within a squared distance of 2 - 2c. Split into blocks,
-at least one block of such a pair lies within its share of that distance. So every block is joined
-by range on its own, with a random rotation beforehand to spread the vectors evenly over the blocks,
-and the pairs that any block finds are checked exactly.
-
-The range join of a block deals its vectors to the nearest of a few pivots. By the triangle
-inequality a vector has to visit only those pivots that are not much farther than its own.
+Vectors of many dimensions lie about equally far apart, so no search tree or grid can leave out many pairs without
+losing links. They are dealt to a few groups instead, and every two groups meet in one task. A fast product in single
+precision finds the pairs that may be linked; these are then checked in double precision.
 """
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,114 +19,73 @@ from autolake.llm.tables import saved
 from autolake.sources.tables import read_table
 
 MIN_COSINE = 0.9
-#: Subspaces that the vectors are split into.
-BLOCKS = 4
-#: Vectors around one pivot, and visitors that one task compares with them.
-CELL = 12_000
-
-_SLACK = 1e-5
-_ROWS = 1024
-
-
-@lru_cache(maxsize=4)
-def _rotation(size: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
-
-
-def _rotated(vectors: np.ndarray) -> np.ndarray:
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return unit @ _rotation(vectors.shape[1])
-
-
-def _blocks(size: int) -> list[slice]:
-    edges = np.linspace(0, size, min(BLOCKS, size) + 1).round().astype(int)
-    return [slice(a, b) for a, b in zip(edges, edges[1:], strict=False)]
-
-
-def _budget(size: int, block: slice, cosine: float) -> float:
-    return (2 - 2 * cosine) * (block.stop - block.start) / size + _SLACK
-
-
-def _visits(distinct: DataFrame, count: int, cosine: float) -> DataFrame:
-    """Each vector once for every comparison it takes part in: block, cell, part of the visitors, and whether it lives there."""
-    cells = math.ceil(count / CELL)
-    pivots: dict[int, np.ndarray] = {}
-    # Pivots only speed the search up. One is drawn for every CELL vectors.
-    for row in distinct.orderBy(F.xxhash64("key", F.lit("pivot"))).limit(cells).collect():
-        pivots.setdefault(len(row.vector), []).append(row.vector)
-    pivots = {size: _rotated(np.array(rows, np.float64)) for size, rows in pivots.items()}
-
-    @F.pandas_udf("array<struct<block:int,cell:int,part:int,home:boolean>>")
-    def places(keys: pd.Series, vectors: pd.Series) -> pd.Series:
-        out = pd.Series(index=vectors.index, dtype=object)
-        for size, group in vectors.groupby(vectors.map(len)):
-            rotated = _rotated(np.stack(group).astype(np.float64))
-            parts = keys[group.index].to_numpy() % cells
-            rows = [[] for _ in parts]
-            for b, block in enumerate(_blocks(size)):
-                centres = pivots.get(size, np.zeros((1, size)))[:, block]
-                far = np.linalg.norm(rotated[:, None, block] - centres, axis=2)
-                own = far.argmin(axis=1)
-                reach = far <= far.min(axis=1)[:, None] + 2 * math.sqrt(_budget(size, block, cosine)) + _SLACK
-                for i, row in enumerate(rows):
-                    row += [{"block": b, "cell": int(own[i]), "part": part, "home": True} for part in range(cells)]
-                    row += [{"block": b, "cell": int(c), "part": int(parts[i]), "home": False} for c in np.flatnonzero(reach[i])]
-            out[group.index] = rows
-        return out
-
-    return distinct.select("key", "copies", "vector", F.explode(places("key", "vector")).alias("place")).select(
-        "key", "copies", "vector", F.size("vector").alias("size"), "place.*"
-    )
+#: Numbers in the vectors of one group, at most (about). A task holds two groups.
+GROUP_NUMBERS = 5_000_000
+#: Groups of a table with fewer vectors, so that all cores have pairs of groups to compare.
+GROUPS = 6
+#: Pairs whose products a task holds at a time.
+PAIRS = 8_000_000
+#: More than the error of a product of unit vectors in single precision.
+_SLACK = 1e-4
+
+
+def _meetings(distinct: DataFrame, groups: int) -> DataFrame:
+    """Each vector once for every group that its ``own`` group meets, in the pair of groups ``first`` and ``second``."""
+    own = F.pmod("key", F.lit(groups)).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    met = distinct.select("key", "copies", "vector", F.size("vector").alias("size"), own.alias("own"), other.alias("other"))
+    return met.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")}).drop("other")
 
 
-def _links(visits: DataFrame, cosine: float) -> DataFrame:
-    """Per visitor of each cell the number of vectors it is linked with there, and the lowest key that links lead to."""
+def _groups(numbers: int) -> int:
+    """Groups for vectors that hold so many numbers together."""
+    return max(GROUPS, math.ceil(numbers / GROUP_NUMBERS))
+
+
+def _links(distinct: DataFrame, groups: int, cosine: float) -> DataFrame:
+    """Per vector and pair of groups, the number of vectors it is linked with there and the lowest key that links lead to."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        at = int(frame["block"].iloc[0])
-        sides = [frame[frame["home"] == home] for home in (False, True)]
-        if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"key": [], "links": [], "lowest": []}).astype("int64")
+        frame = frame.sort_values("key")
+        first, second = int(frame["first"].iloc[0]), int(frame["second"].iloc[0])
+        sides = [frame[frame["own"] == group] for group in (first, second)]
         keys = [side["key"].to_numpy() for side in sides]
-        copies = sides[1]["copies"].to_numpy()
-        exact = [np.stack(side["vector"]).astype(np.float64) for side in sides]
-        exact = [e / np.linalg.norm(e, axis=1, keepdims=True) for e in exact]
-        turned = [_rotated(e) for e in exact]
-        size = exact[0].shape[1]
-        blocks = _blocks(size)
-        budgets = [_budget(size, block, cosine) for block in blocks]
-        # |x - y|^2 <= budget, written as one product of the blocks with their squared lengths.
-        halves = [(t[:, blocks[at]] ** 2).sum(axis=1, keepdims=True) / 2 for t in turned]
-        ones = [np.ones_like(h) for h in halves]
-        left = np.hstack([turned[0][:, blocks[at]], -halves[0], ones[0]]).astype(np.float32)
-        right = np.hstack([turned[1][:, blocks[at]], ones[1], -halves[1]]).astype(np.float32)
-        links = np.zeros(len(keys[0]), np.int64)
-        edges = []
-        for low in range(0, len(left), _ROWS):
-            i, j = np.nonzero(left[low : low + _ROWS] @ right.T >= -budgets[at] / 2 - _SLACK)
-            i += low
-            near = (keys[0][i] != keys[1][j]) & (np.einsum("ij,ij->i", exact[0][i], exact[1][j]) >= cosine)
-            i, j = i[near], j[near]
-            apart = (turned[0][i] - turned[1][j]) ** 2
-            # A pair that an earlier block finds too is counted there.
-            for block, budget in zip(blocks[:at], budgets, strict=False):
-                new = apart[:, block].sum(axis=1) > budget
-                i, j, apart = i[new], j[new], apart[new]
-            own = apart[:, blocks[at]].sum(axis=1) <= budgets[at]
-            i, j = i[own], j[own]
-            np.add.at(links, i, copies[j])
-            edges.append(_star(keys[0][i], keys[1][j]))
-        found = np.flatnonzero(links)
+        copies = [side["copies"].to_numpy() for side in sides]
+        links = [np.zeros(len(k), np.int64) for k in keys]
+        edges = [np.zeros((0, 2), np.int64)]
+        if len(keys[0]) and len(keys[1]):
+            exact = [np.stack(side["vector"]).astype(np.float64) for side in sides]
+            # Scaled by a power of two first, as the squares of very large or small components are out of range.
+            exact = [np.ldexp(e, -np.frexp(np.abs(e).max(axis=1, keepdims=True))[1]) for e in exact]
+            exact = [e / np.linalg.norm(e, axis=1, keepdims=True) for e in exact]
+            left, right = (e.astype(np.float32) for e in exact)
+            step, checked = max(1, PAIRS // len(right)), max(1, PAIRS // right.shape[1])
+            for low in range(0, len(left), step):
+                # Within one group, a pair is taken where its lower row comes first.
+                after = low if first == second else 0
+                found = np.flatnonzero(left[low : low + step] @ right[after:].T >= cosine - _SLACK)
+                i, j = np.divmod(found, len(right) - after)
+                i, j = i + low, j + after
+                if first == second:
+                    i, j = i[i < j], j[i < j]
+                parts = [slice(at, at + checked) for at in range(0, max(1, len(i)), checked)]
+                near = np.concatenate([np.einsum("ij,ij->i", exact[0][i[part]], exact[1][j[part]]) >= cosine for part in parts])
+                i, j = i[near], j[near]
+                links[0] += np.bincount(i, copies[1][j], len(links[0])).astype(np.int64)
+                links[1] += np.bincount(j, copies[0][i], len(links[1])).astype(np.int64)
+                edges.append(_star(keys[0][i], keys[1][j]))
         star = np.concatenate(edges)
+        linked = [np.flatnonzero(n) for n in links]
+        nodes = np.concatenate([k[at] for k, at in zip(keys, linked, strict=True)])
         return pd.DataFrame({
-            "key": np.concatenate([keys[0][found], star[:, 0]]),
-            "links": np.concatenate([links[found], np.zeros(len(star), np.int64)]),
-            "lowest": np.concatenate([keys[0][found], star[:, 1]]),
+            "key": np.concatenate([nodes, star[:, 0]]),
+            "links": np.concatenate([*[n[at] for n, at in zip(links, linked, strict=True)], np.zeros(len(star), np.int64)]),
+            "lowest": np.concatenate([nodes, star[:, 1]]),
         })
 
-    return visits.groupBy("size", "block", "cell", "part").applyInPandas(
-        compare, "key bigint, links bigint, lowest bigint"
-    )
+    # A pair of groups is much work on few bytes; with more partitions than pairs, few of them meet in one.
+    dealt = _meetings(distinct, groups).repartition(2 * groups * (groups + 1), "size", "first", "second")
+    return dealt.groupBy("size", "first", "second").applyInPandas(compare, "key bigint, links bigint, lowest bigint")
 
 
 def _star(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -168,7 +122,8 @@ def vector_links(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
         rows.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"), F.first("vector").alias("vector")),
         "vectors",
     )
-    links = saved(_links(_visits(distinct, max(1, distinct.count()), cosine), cosine), "links")
+    numbers = distinct.agg(F.sum(F.size("vector"))).first()[0] or 0
+    links = saved(_links(distinct, _groups(numbers), cosine), "links")
     components = connected_components(links.select(F.col("key").alias("a"), F.col("lowest").alias("b")))
     placed = (
         distinct.select("key", "copies", "first").join(components.withColumnRenamed("node", "key"), "key", "left")

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from autolake.llm.embeddings import vector_links
+from autolake.llm.embeddings import _groups, _meetings, vector_links
 from autolake.llm.hashing import shingle_set
 from autolake.llm.near_duplicates import _SAMPLES, _buckets, near_duplicate_classes
 from autolake.llm.repeated_text import without_repeats
@@ -93,6 +93,18 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_links(vectors.limit(0)).count() == 0
 
 
+def test_every_two_vectors_meet_once_on_few_copies(spark):
+    vectors = spark.range(40).selectExpr("id - 20 as key", "1L as copies", "array(1D, 2D) as vector")
+    groups = _groups(80)
+    met = Counter()
+    for (first, second), part in _meetings(vectors, groups).toPandas().groupby(["first", "second"]):
+        sides = [part.loc[part["own"] == group, "key"] for group in (first, second)]
+        met.update({(a, b) if a < b else (b, a) for a in sides[0] for b in sides[1] if a != b})
+    assert len(met) == 40 * 39 / 2 and set(met.values()) == {1}
+    # 500,000 vectors of 64 numbers: each is sent to a few tasks only.
+    assert _meetings(vectors, _groups(500_000 * 64)).count() <= 10 * vectors.count()
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(8)
     piece = lambda size: "".join(rng.choice("abcdé ") for _ in range(size))
