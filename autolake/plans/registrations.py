@@ -6,9 +6,10 @@ reason; the rest are the clean registrations, with one row per plate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from autolake.operators.skew import heavy_keys
 from autolake.plans import emissions
 from autolake.plans.lake import REGISTRATION_SCHEMA
 from autolake.session import new_run, publish
@@ -20,15 +21,22 @@ CLEAN = "registrations_clean"
 
 
 def sorted_out(registrations: DataFrame) -> DataFrame:
-    """Distinct registration lines with their number of ``copies`` and the ``reason`` they are set aside; NULL for clean ones."""
-    lines = registrations.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct registration lines with their number of ``copies`` and the ``reason`` they are set aside; NULL for clean ones.
+
+    Lines are shuffled once, to the task of their plate, where equal ones are folded and disagreeing ones meet. Lines without a
+    plate meet no others and are dealt evenly. Those and the lines of very frequent plates are folded beforehand.
+    """
+    counted = registrations.select(*COLUMNS, F.lit(1).cast("bigint").alias("copies"))
+    frequent = F.isnull("immatriculation") | F.col("immatriculation").isin(list(heavy_keys(registrations, "immatriculation")))
+    folded = counted.where(frequent).groupBy(*COLUMNS).agg(F.sum("copies").alias("copies"))
     header = F.coalesce(F.greatest(*[F.coalesce(F.col(c) == c, F.lit(False)) for c in TEXT_COLUMNS]), F.lit(False))
     missing = F.coalesce(F.col("immatriculation"), F.lit("")) == ""
-    # Lines are distinct here, so a plate has few of them and only disagreeing ones are left to join.
-    conflicts = lines.where(~header & ~missing).groupBy(F.col("immatriculation").alias("plate")).count().where("count > 1").select("plate")
-    joined = lines.join(conflicts, lines["immatriculation"] == conflicts["plate"], "left")
-    reason = F.when(header, "header_line").when(missing, "missing_plate").when(F.col("plate").isNotNull(), "conflicting_plate")
-    return joined.select(*COLUMNS, "copies", reason.alias("reason"))
+    home = F.when(header | missing, F.xxhash64(*COLUMNS).cast("string")).otherwise(F.col("immatriculation"))
+    dealt = counted.where(~frequent).unionByName(folded).withColumn("__home", home).repartition("__home")
+    lines = dealt.groupBy("__home", *COLUMNS).agg(F.sum("copies").alias("copies"))
+    on_plate = F.count_if(~header & ~missing).over(Window.partitionBy("__home"))
+    reason = F.when(header, "header_line").when(missing, "missing_plate").when(F.col("__on_plate") > 1, "conflicting_plate")
+    return lines.withColumn("__on_plate", on_plate).select(*COLUMNS, "copies", reason.alias("reason"))
 
 
 def run_clean_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
