@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from autolake.models import evaluation
 from autolake.models.forest import grown_forest
+from autolake.plans import training
 
 VOCAB = {"sexe": ["F", "H"], "vehicle_category": ["Berline de Luxe", "Citadine", "Familiale"]}
 
@@ -52,3 +54,22 @@ def test_depth_bounds_the_trees_and_unknown_values_are_scored(spark, rows):
     assert stump.stages[-1].nodes.groupBy("tree").count().where("count <> 3").isEmpty()
     odd = spark.createDataFrame([(30, "?"), (None, None)], "age long, sexe string")
     assert {row.predicted for row in stump.transform(odd).collect()} <= set(VOCAB["vehicle_category"])
+
+
+def test_test_rows_are_scored_once(monkeypatch):
+    scored = []
+    rows = SimpleNamespace(select=lambda *columns: rows)
+    model = SimpleNamespace(transform=lambda tested: scored.append(tested) or tested)
+    data = SimpleNamespace(fitted={}, test=rows)
+
+    def fitted(data):
+        # The first call fits the forest and reports on its test rows.
+        if "forest" not in data.fitted:
+            data.fitted["forest"] = model
+            training.forest_test_rows(data)
+        return model
+
+    monkeypatch.setattr(training, "forest_model", fitted)
+    monkeypatch.setattr(training, "cut_lineage", lambda df: df)
+    training.forest_test_rows(data)
+    assert len(scored) == 1
