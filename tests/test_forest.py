@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from autolake.models import evaluation
+from autolake.models import evaluation, forest
 from autolake.models.forest import grown_forest
 from autolake.plans import training
 
@@ -73,3 +73,16 @@ def test_test_rows_are_scored_once(monkeypatch):
     monkeypatch.setattr(training, "cut_lineage", lambda df: df)
     training.forest_test_rows(data)
     assert len(scored) == 1
+
+
+def test_cuts_between_filled_bins_are_the_best_of_all():
+    draw = np.random.default_rng(5)
+    node, bins, labels = (draw.integers(0, size, 300) for size in (12, 64, 3))
+    weights = draw.integers(1, 5, 300).astype(float)
+    totals = np.bincount(node * 3 + labels, weights, 36).reshape(-1, 3)
+    gains, cuts = forest._best_cut(node, bins, labels, weights, totals)
+    impurity = lambda counts: counts.sum() - (counts**2).sum() / max(counts.sum(), 1)
+    for which, total in enumerate(totals):
+        left = [np.bincount(labels[own], weights[own], 3) for own in ((node == which) & (bins <= cut) for cut in range(64))]
+        falls = [(impurity(total) - impurity(side) - impurity(total - side)) / total.sum() for side in left]
+        assert np.isclose(gains[which], max(falls)) and np.isclose(falls[cuts[which]], max(falls))
