@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autolake.operators.relational import repeat_rows
-from autolake.operators.skew import heavy_keys, split_join
+from autolake.operators.skew import heavy_keys, possible_partners, split_join
 from autolake.plans import training
 
 
@@ -52,3 +52,12 @@ def test_one_client_with_very_many_rows_is_split_exactly(spark):
     assert sum(n for (_, part), n in counts.items() if part == "train") == 700_002
     assert [sum(n for (doc, _), n in counts.items() if doc == name) for name in "abc"] == [700_000, 3, 300_000]
     assert split.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    plates = spark.range(20_000).select(F.when(F.col("id") % 100 > 0, F.concat(F.lit("p"), "id")).alias("plate"), "id")
+    owned = spark.range(0, 20_000, 10).select(F.concat(F.lit("p"), "id").alias("owner_plate"))
+    found = possible_partners(plates, "plate", owned, "owner_plate")
+    assert found.columns == plates.columns
+    assert found.join(owned, found.plate == owned.owner_plate).count() == 1_800
+    assert found.count() < 2_000
