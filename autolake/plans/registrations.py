@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from autolake.operators.skew import heavy_keys
 from autolake.plans import emissions
 from autolake.plans.lake import REGISTRATION_SCHEMA
-from autolake.session import new_run, publish
+from autolake.session import new_run, publish, stored
 from autolake.sources.tables import read_table
 
 COLUMNS = REGISTRATION_SCHEMA.fieldNames()
@@ -55,7 +55,8 @@ def fleet(vehicles: DataFrame, catalogue: DataFrame, co2: DataFrame) -> DataFram
     brands, overall = emissions.brand_and_global_means(emissions.known_brand_emissions(co2, catalogue))
     brands = brands.select(F.col("marque").alias("brand"), *[F.col(c).alias(f"brand_{c}") for c in emissions.MEASURES])
     overall = overall.select(*[F.col(c).alias(f"all_{c}") for c in emissions.MEASURES])
-    counted = vehicles.groupBy(F.upper("marque").alias("marque")).agg(F.count(F.lit(1)).alias("vehicles"), F.avg("prix").alias("mean_prix"))
+    # The brands and their total both start from these few rows, and all vehicles are behind them.
+    counted = stored(vehicles.groupBy(F.upper("marque").alias("marque")).agg(F.count(F.lit(1)).alias("vehicles"), F.avg("prix").alias("mean_prix")))
     filled = counted.join(brands, counted["marque"] == brands["brand"], "left").crossJoin(F.broadcast(overall)).select(
         "marque", "vehicles", "mean_prix", *[F.coalesce(f"brand_{c}", f"all_{c}").alias(c) for c in emissions.MEASURES])
     emitted = F.col("vehicles") * F.col("rejets_co2")

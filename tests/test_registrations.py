@@ -1,5 +1,7 @@
 """Folding and setting aside registration lines, all made up for the test."""
 
+from pyspark.sql import functions as F
+
 from autolake.plans import registrations
 from autolake.plans.lake import REGISTRATION_SCHEMA
 
@@ -27,3 +29,19 @@ def test_lines_with_a_plate_are_shuffled_once(spark, capsys):
     plan = capsys.readouterr().out
     # Lines without a plate are folded in a shuffle of their own.
     assert plan.count("Exchange hashpartitioning(__home") == 1 and plan.count("Exchange") <= 2 and "Join" not in plan
+
+
+def test_vehicles_are_gone_through_once_for_brands_and_their_total(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    vehicles = spark.createDataFrame([("Voltane", 10), ("voltane", 20), ("Orba", 30)], "marque string, prix int").repartition(1)
+    catalogue = spark.createDataFrame([("Voltane",)], "marque string")
+    co2 = spark.createDataFrame([], "noligne int, marque_modele string, bonus_malus string, rejets_co2 string, cout_energie string")
+    found = registrations.fleet(vehicles.withColumn("marque", counted("marque")), catalogue, co2).collect()
+    assert {(row.marque, row.vehicles, row.mean_prix) for row in found} == {("VOLTANE", 2, 15.0), ("ORBA", 1, 30.0)}
+    assert seen.value == 3
