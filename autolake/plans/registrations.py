@@ -6,6 +6,8 @@ reason; the rest are the clean registrations, with one row per plate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,23 +22,30 @@ TEXT_COLUMNS = [field.name for field in REGISTRATION_SCHEMA.fields if field.data
 CLEAN = "registrations_clean"
 
 
-def sorted_out(registrations: DataFrame) -> DataFrame:
+def sorted_out(registrations: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """Distinct registration lines with their number of ``copies`` and the ``reason`` they are set aside; NULL for clean ones.
 
     Lines are shuffled once, to the task of their plate, where equal ones are folded and disagreeing ones meet. Lines without a
-    plate meet no others and are dealt evenly. Those and the lines of very frequent plates are folded beforehand.
+    plate meet no others and are dealt evenly. Those and the lines of very frequent plates are folded beforehand. A caller that
+    needs only some ``columns`` names them. Lines that differ elsewhere still count as different, but only a hash of the other
+    columns is shuffled.
     """
-    counted = registrations.select(*COLUMNS, F.lit(1).cast("bigint").alias("copies"))
-    frequent = F.isnull("immatriculation") | F.col("immatriculation").isin(list(heavy_keys(registrations, "immatriculation")))
-    folded = counted.where(frequent).groupBy(*COLUMNS).agg(F.sum("copies").alias("copies"))
     header = F.coalesce(F.greatest(*[F.coalesce(F.col(c) == c, F.lit(False)) for c in TEXT_COLUMNS]), F.lit(False))
     missing = F.coalesce(F.col("immatriculation"), F.lit("")) == ""
-    home = F.when(header | missing, F.xxhash64(*COLUMNS).cast("string")).otherwise(F.col("immatriculation"))
-    dealt = counted.where(~frequent).unionByName(folded).withColumn("__home", home).repartition("__home")
-    lines = dealt.groupBy("__home", *COLUMNS).agg(F.sum("copies").alias("copies"))
-    on_plate = F.count_if(~header & ~missing).over(Window.partitionBy("__home"))
-    reason = F.when(header, "header_line").when(missing, "missing_plate").when(F.col("__on_plate") > 1, "conflicting_plate")
-    return lines.withColumn("__on_plate", on_plate).select(*COLUMNS, "copies", reason.alias("reason"))
+    others = [c for c in COLUMNS if c not in columns and c != "immatriculation"]
+    # A hash passes over NULLs, so it also gets to know where they stand.
+    rest = [F.xxhash64(*others, *[F.isnull(c) for c in others]).alias("__rest")] if others else []
+    told = registrations.select(
+        "immatriculation", *[c for c in columns if c != "immatriculation"], *rest, header.alias("__header"),
+        F.when(header | missing, F.xxhash64(*COLUMNS)).alias("__home"))
+    counted = told.withColumn("copies", F.lit(1).cast("bigint"))
+    frequent = F.isnull("immatriculation") | F.col("immatriculation").isin(list(heavy_keys(registrations, "immatriculation")))
+    folded = counted.where(frequent).groupBy(*told.columns).agg(F.sum("copies").alias("copies"))
+    dealt = counted.where(~frequent).unionByName(folded).repartition("__home", "immatriculation")
+    lines = dealt.groupBy(*told.columns).agg(F.sum("copies").alias("copies"))
+    on_plate = F.count(F.lit(1)).over(Window.partitionBy("immatriculation", "__home"))
+    reason = F.when(F.col("__header"), "header_line").when(missing, "missing_plate").when(F.col("__on_plate") > 1, "conflicting_plate")
+    return lines.withColumn("__on_plate", on_plate).select(*columns, "copies", reason.alias("reason"))
 
 
 def run_clean_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def fleet(vehicles: DataFrame, catalogue: DataFrame, co2: DataFrame) -> DataFram
 
 def run_fleet_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered vehicles, mean price and emissions figures of each brand, and its share of the fleet's CO2."""
-    vehicles = sorted_out(read_table(spark, tables_dir, "registrations")).where("reason is null")
+    vehicles = sorted_out(read_table(spark, tables_dir, "registrations"), ["marque", "prix"]).where("reason is null")
     return fleet(vehicles, read_table(spark, tables_dir, "catalogue"), read_table(spark, tables_dir, "co2_raw"))
 
 

@@ -1,5 +1,7 @@
 """Folding and setting aside registration lines, all made up for the test."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from autolake.plans import registrations
@@ -31,6 +33,20 @@ def test_lines_with_a_plate_are_shuffled_once(spark, capsys):
     assert plan.count("Exchange hashpartitioning(__home") == 1 and plan.count("Exchange") <= 2 and "Join" not in plan
 
 
+def test_columns_that_are_not_asked_for_are_compared_but_not_shuffled(spark, capsys):
+    line = lambda plate, longueur, couleur, price=1: (plate, "Voltane", "Eon", 90, longueur, 5, 5, couleur, None, price)
+    # D and E differ only in where a value is missing, F only in a column that is left out, G not at all.
+    rows = [line("D", "x", None), line("D", None, "x"), line("E", None, None), line("E", None, ""), line("F", "x", "y"), line("F", "x", "z"), line("G", None, "x"), line("G", None, "x"), line("H", "x", "y", None)]
+    lines = _lines(spark).union(spark.createDataFrame(rows, REGISTRATION_SCHEMA))
+    few = registrations.sorted_out(lines, ["prix", "marque"])
+    assert few.columns == ["prix", "marque", "copies", "reason"]
+    assert sorted(map(str, few.collect())) == sorted(map(str, registrations.sorted_out(lines).select(few.columns).collect()))
+    capsys.readouterr()
+    registrations.sorted_out(lines.where("immatriculation is not null"), ["prix", "marque"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search("couleur|longueur|puissance", columns) for columns in shuffled)
+
+
 def test_vehicles_are_gone_through_once_for_brands_and_their_total(spark):
     seen = spark.sparkContext.accumulator(0)
 
