@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from autolake.llm import near_duplicates
 from autolake.llm.embeddings import _groups, _meetings, vector_links
 from autolake.llm.hashing import shingle_set
 from autolake.llm.near_duplicates import _SAMPLES, _buckets, near_duplicate_classes
@@ -54,14 +56,24 @@ def test_sets_that_no_split_parts_all_meet(spark):
     assert met.all()
 
 
+def test_small_groups_are_handed_over_together(spark):
+    pairs = spark.range(4000).selectExpr("id div 2 as root", "2L as n")
+    large = spark.range(600).selectExpr("-1L - id % 2 as root", "300L as n")
+    packs = near_duplicates._packed(pairs.union(large)).groupBy("pack").agg(F.count("*").alias("sets"), F.collect_set("root").alias("roots")).collect()
+    assert sorted(row.sets for row in packs if min(row.roots) < 0) == [300, 300]
+    assert 10 < len(packs) < 25 and max(row.sets for row in packs) < 3 * near_duplicates.PACK
+
+
 def test_buckets_of_connected_sets_are_left_out(spark):
     sets = spark.range(6).selectExpr("id as set_key", "array(if(id < 3, 1L, 2L)) as tokens").withColumn("signature", F.lit(bytearray(_SAMPLES)))
     roots = spark.range(4).selectExpr("id as set_key", "0L as root")
     assert {row.set_key for row in _buckets(sets, roots).collect()} == {3, 4, 5}
 
 
-def test_large_group_of_near_copies_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 200])
+def test_large_group_of_near_copies_equals_brute_force(spark, monkeypatch, block):
     """More near copies than a bucket holds, each with links to some of the others only. The words are made up for the test."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng = random.Random(8)
     base = [f"w{rng.randrange(10_000)}" for _ in range(200)]
     texts = []
